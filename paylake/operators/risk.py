@@ -102,6 +102,7 @@ def score_history(
     amount: str = "amount",
     type_col: str = "transaction_type",
     bucket_seconds: int = 3600,
+    with_position: bool = False,
 ) -> DataFrame:
     """Adds ``prior_avg_amount`` and ``velocity_count`` to every row.
 
@@ -115,6 +116,10 @@ def score_history(
     the row itself and same-second rows included.  A row without a time counts
     the pix rows of its scope that have no time either.
 
+    With ``with_position``, ``order_position`` is the number of scope rows
+    before this one in that order (0 for the first), which tells identical
+    copies apart.
+
     One row out per row in; the input columns are unchanged.
     """
     if bucket_seconds < rules.window_seconds:
@@ -162,6 +167,7 @@ def score_history(
             "*",
             F.sum(own_amount).over(before).alias("_in_sum"),
             F.count(own_amount).over(before).alias("_in_cnt"),
+            F.count(F.when(F.col("_own"), F.lit(1))).over(before).alias("_in_rows"),
         )
         .withColumn("velocity_count", F.sum("_pix").over(trailing).cast("long"))
         .where(F.col("_own"))
@@ -170,7 +176,8 @@ def score_history(
     # Totals of every earlier bucket of the scope: a table with one row per
     # scope and bucket, far smaller than the input.
     totals = staged.groupBy(*part).agg(
-        F.sum(amount).alias("_b_sum"), F.count(amount).alias("_b_cnt")
+        F.sum(amount).alias("_b_sum"), F.count(amount).alias("_b_cnt"),
+        F.count(F.lit(1)).alias("_b_rows"),
     )
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -179,6 +186,7 @@ def score_history(
         *part,
         F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).alias("_off_sum"),
         F.coalesce(F.sum("_b_cnt").over(earlier), F.lit(0)).alias("_off_cnt"),
+        F.coalesce(F.sum("_b_rows").over(earlier), F.lit(0)).alias("_off_rows"),
     )
 
     joined = windowed.join(offsets, on=part, how="inner")
@@ -189,10 +197,14 @@ def score_history(
     prior = F.when(
         total_cnt > 0, (total_sum / total_cnt.cast(DecimalType(20, 0))).cast(AVG_TYPE)
     )
+    extra = []
+    if with_position:
+        extra.append((F.col("_off_rows") + F.col("_in_rows")).cast("long").alias("order_position"))
     return joined.select(
         *[F.col(c) for c in inputs],
         prior.alias("prior_avg_amount"),
         F.col("velocity_count"),
+        *extra,
     )
 
 
