@@ -87,9 +87,9 @@ def _scope_keys(df: DataFrame, scope: Sequence[str]) -> tuple[list[Column], list
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     for i, name in enumerate(scope):
         c = F.col(name)
-        cols.append(F.coalesce(c, _fill_value(types[name])).alias(f"_scope{i}"))
-        cols.append(c.isNull().alias(f"_scope{i}_null"))
-        names += [f"_scope{i}", f"_scope{i}_null"]
+        cols.append(F.coalesce(c, _fill_value(types[name])).alias(f"_risk_scope{i}"))
+        cols.append(c.isNull().alias(f"_risk_scope{i}_null"))
+        names += [f"_risk_scope{i}", f"_risk_scope{i}_null"]
     return cols, names
 
 
@@ -122,6 +122,9 @@ def score_history(
 
     One row out per row in; the input columns are unchanged.
     """
+    clash = [c for c in df.columns if c.startswith("_risk_")]
+    if clash:
+        raise ValueError(f"input columns may not start with _risk_: {clash}")
     if bucket_seconds < rules.window_seconds:
         raise ValueError("bucket_seconds must be at least the velocity window")
     span = rules.window_seconds
@@ -132,74 +135,74 @@ def score_history(
     staged = df.select(
         *[F.col(c) for c in inputs],
         *key_cols,
-        sec.alias("_sec"),
-        type_indicator(type_col, rules.pix_type).alias("_pix"),
+        sec.alias("_risk_sec"),
+        type_indicator(type_col, rules.pix_type).alias("_risk_pix"),
     ).withColumn(
-        "_bucket",
-        F.coalesce(F.floor(F.col("_sec") / bucket_seconds), F.lit(_NO_TIME_BUCKET)),
+        "_risk_bucket",
+        F.coalesce(F.floor(F.col("_risk_sec") / bucket_seconds), F.lit(_NO_TIME_BUCKET)),
     )
 
     # A pix row in the last `span` seconds of its bucket is also needed by the
     # trailing count of the next bucket: emit it there as a context copy.
     near_end = (
-        (F.col("_pix") == 1)
-        & F.col("_sec").isNotNull()
-        & (F.col("_sec") - F.col("_bucket") * bucket_seconds >= bucket_seconds - span)
+        (F.col("_risk_pix") == 1)
+        & F.col("_risk_sec").isNotNull()
+        & (F.col("_risk_sec") - F.col("_risk_bucket") * bucket_seconds >= bucket_seconds - span)
     )
     copies = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     spread = (
-        staged.withColumn("_copy", F.explode(copies))
-        .withColumn("_own", F.col("_copy") == 0)
-        .withColumn("_bucket", F.col("_bucket") + F.col("_copy"))
+        staged.withColumn("_risk_copy", F.explode(copies))
+        .withColumn("_risk_own", F.col("_risk_copy") == 0)
+        .withColumn("_risk_bucket", F.col("_risk_bucket") + F.col("_risk_copy"))
     )
 
-    part = keys + ["_bucket"]
+    part = keys + ["_risk_bucket"]
     ordered = Window.partitionBy(*part).orderBy(
-        F.col("_sec").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]
+        F.col("_risk_sec").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]
     )
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    trailing = Window.partitionBy(*part).orderBy("_sec").rangeBetween(-span, 0)
-    own_amount = F.when(F.col("_own"), F.col(amount))
+    trailing = Window.partitionBy(*part).orderBy("_risk_sec").rangeBetween(-span, 0)
+    own_amount = F.when(F.col("_risk_own"), F.col(amount))
     # Both running measures share one window node; the trailing count orders
     # by a prefix of the same keys, so it reuses that sort.
     windowed = (
         spread.select(
             "*",
-            F.sum(own_amount).over(before).alias("_in_sum"),
-            F.count(own_amount).over(before).alias("_in_cnt"),
-            F.count(F.when(F.col("_own"), F.lit(1))).over(before).alias("_in_rows"),
+            F.sum(own_amount).over(before).alias("_risk_in_sum"),
+            F.count(own_amount).over(before).alias("_risk_in_cnt"),
+            F.count(F.when(F.col("_risk_own"), F.lit(1))).over(before).alias("_risk_in_rows"),
         )
-        .withColumn("velocity_count", F.sum("_pix").over(trailing).cast("long"))
-        .where(F.col("_own"))
+        .withColumn("velocity_count", F.sum("_risk_pix").over(trailing).cast("long"))
+        .where(F.col("_risk_own"))
     )
 
     # Totals of every earlier bucket of the scope: a table with one row per
     # scope and bucket, far smaller than the input.
     totals = staged.groupBy(*part).agg(
-        F.sum(amount).alias("_b_sum"), F.count(amount).alias("_b_cnt"),
-        F.count(F.lit(1)).alias("_b_rows"),
+        F.sum(amount).alias("_risk_b_sum"), F.count(amount).alias("_risk_b_cnt"),
+        F.count(F.lit(1)).alias("_risk_b_rows"),
     )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+    earlier = Window.partitionBy(*keys).orderBy("_risk_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
         *part,
-        F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).alias("_off_sum"),
-        F.coalesce(F.sum("_b_cnt").over(earlier), F.lit(0)).alias("_off_cnt"),
-        F.coalesce(F.sum("_b_rows").over(earlier), F.lit(0)).alias("_off_rows"),
+        F.coalesce(F.sum("_risk_b_sum").over(earlier), F.lit(0)).alias("_risk_off_sum"),
+        F.coalesce(F.sum("_risk_b_cnt").over(earlier), F.lit(0)).alias("_risk_off_cnt"),
+        F.coalesce(F.sum("_risk_b_rows").over(earlier), F.lit(0)).alias("_risk_off_rows"),
     )
 
     joined = windowed.join(offsets, on=part, how="inner")
-    total_sum = (F.col("_off_sum") + F.coalesce(F.col("_in_sum"), F.lit(0))).cast(
+    total_sum = (F.col("_risk_off_sum") + F.coalesce(F.col("_risk_in_sum"), F.lit(0))).cast(
         DecimalType(25, 2)
     )
-    total_cnt = F.col("_off_cnt") + F.col("_in_cnt")
+    total_cnt = F.col("_risk_off_cnt") + F.col("_risk_in_cnt")
     prior = F.when(
         total_cnt > 0, (total_sum / total_cnt.cast(DecimalType(20, 0))).cast(AVG_TYPE)
     )
     extra = []
     if with_position:
-        extra.append((F.col("_off_rows") + F.col("_in_rows")).cast("long").alias("order_position"))
+        extra.append((F.col("_risk_off_rows") + F.col("_risk_in_rows")).cast("long").alias("order_position"))
     return joined.select(
         *[F.col(c) for c in inputs],
         prior.alias("prior_avg_amount"),

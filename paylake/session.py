@@ -45,13 +45,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     A cluster sets ``spark.checkpoint.dir`` to shared storage; a local session
     without it (tests, a laptop) gets a fresh temporary folder.
     """
-    found = checkpoint_dir(spark)
-    if found:
-        spark.sparkContext.setCheckpointDir(found)
-        return found
-    local = tempfile.mkdtemp(prefix="paylake-checkpoint-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    spark.sparkContext.setCheckpointDir(
+        configured or tempfile.mkdtemp(prefix="paylake-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
