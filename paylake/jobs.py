@@ -375,7 +375,7 @@ def split_invalid_transactions(spark: SparkSession, tables: str) -> DataFrame:
         silver.where(F.col("event_ts").isNotNull() & F.col("amount").isNotNull()),
         f"{work}/silver")
     replace_partitions(quarantine, f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").select(*quarantine.columns)
 
 
 # ------------------------------------------------------ approximate reports

@@ -3,10 +3,12 @@
 Each ``<name>.sql`` file beside this module states, independently of the
 Spark code, what the job of the same name returns, over views named after
 the input tables (``raw_transactions``, ``customer_master``,
-``product_sales``).  Statements may refer to the shared relations below,
-which are prepended as common table expressions when they are used:
+``product_sales``).  Statements may refer to shared relations, which are
+prepended as common table expressions when used:
 
-* ``silver``: the refined rows (``refine_silver.sql``);
+* ``bronze`` (``_bronze.sql``) and ``typed`` (``_typed.sql``): flattened and
+  typed raw rows;
+* ``silver`` (``refine_silver.sql``): the refined, risk-scored rows;
 * ``fact``, ``dim_users``, ``dim_date``, ``dim_status``: the gold tables.
 """
 
@@ -17,7 +19,10 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
+# Shared relations in dependency order; each may use the ones before it.
 SHARED = {
+    "bronze": "_bronze.sql",
+    "typed": "_typed.sql",
     "silver": "refine_silver.sql",
     "fact": "build_fact_transactions.sql",
     "dim_users": "build_dim_users.sql",
@@ -25,35 +30,40 @@ SHARED = {
     "dim_status": "build_dim_status.sql",
 }
 
-# Shared relations in dependency order (each may use the ones before it).
-ORDER = ["silver", "fact", "dim_users", "dim_date", "dim_status"]
-
 
 def _text(file: str) -> str:
-    return (HERE / file).read_text().strip().rstrip(";")
+    lines = [line for line in (HERE / file).read_text().splitlines()
+             if not line.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def _uses(text: str, relation: str) -> bool:
+    return re.search(rf"\b(FROM|JOIN)\s+{relation}\b", text, re.IGNORECASE) is not None
 
 
 def statement(name: str) -> str:
     """The complete statement for job ``name``, shared relations included."""
-    body = _text(f"{name}.sql")
-    own = next((k for k, f in SHARED.items() if f == f"{name}.sql"), None)
-    needed = []
-    text = body
-    for rel in reversed(ORDER):
-        if rel == own:
-            continue
-        if re.search(rf"\b{rel}\b", text) and (own is None or ORDER.index(rel) < ORDER.index(own)):
-            needed.append(rel)
-            text += " " + _text(SHARED[rel])
-    needed = [r for r in ORDER if r in needed]
+    file = f"{name}.sql"
+    body = _text(file)
+    order = list(SHARED)
+    own = next((k for k, f in SHARED.items() if f == file), None)
+    limit = order.index(own) if own else len(order)
+    needed: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for rel in order[:limit]:
+            if rel not in needed and _uses(text, rel):
+                needed.add(rel)
+                pending.append(_text(SHARED[rel]))
     if not needed:
         return body
-    ctes = ",\n".join(f"{rel} AS (\n{_text(SHARED[rel])}\n)" for rel in needed)
+    ctes = ",\n".join(f"{rel} AS (\n{_text(SHARED[rel])}\n)" for rel in order if rel in needed)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def all_statements() -> dict[str, str]:
