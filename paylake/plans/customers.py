@@ -93,8 +93,9 @@ def first_seen_devices(silver: DataFrame) -> DataFrame:
 
     Rows are ordered by time, event id and batch date across all batches; of
     identical repeated rows only the first can qualify.  Each (customer,
-    address) pair yields its earliest row, found by a grouped minimum rather
-    than a per-customer sort.
+    address) pair yields its earliest row, found by a grouped minimum, and the
+    customer's first row by a second grouped minimum over those, so no task
+    sorts a whole customer.
     """
     rows = silver.where(
         F.col("customer_id").isNotNull()
@@ -104,14 +105,14 @@ def first_seen_devices(silver: DataFrame) -> DataFrame:
     first = rows.groupBy("customer_id", "device_ip_address").agg(
         F.min(F.struct("event_ts", "event_id", "batch_date")).alias("_first")
     )
-    customer_first = F.min("_first").over(Window.partitionBy("customer_id"))
-    return first.select(
+    customer_first = first.groupBy("customer_id").agg(F.min("_first").alias("_customer_first"))
+    return first.join(customer_first, "customer_id").select(
         F.col("_first.event_id").alias("event_id"),
         F.col("_first.batch_date").alias("batch_date"),
         "customer_id",
         "device_ip_address",
         F.col("_first.event_ts").alias("event_ts"),
-        (F.col("_first") == customer_first).alias("first_of_customer"),
+        (F.col("_first") == F.col("_customer_first")).alias("first_of_customer"),
     )
 
 

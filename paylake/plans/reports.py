@@ -203,44 +203,61 @@ def status_pivot_daily(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("event_ts").isNotNull()).groupBy(day).agg(*counts, other)
 
 
-def quartiles_by_type(silver: DataFrame) -> DataFrame:
+QUARTERS = {"p25": 1, "p50": 2, "p75": 3}
+
+
+def quartiles_by_type(silver: DataFrame, step: int = 1) -> DataFrame:
     """Exact minimum, quartiles and maximum of the amount per payment type.
 
     A quartile q is the smallest amount v with at least q x n amounts <= v.
-    The rows are first reduced to one count per type and distinct amount, so
-    the ordered pass holds distinct amounts, not rows.
+    The selection runs in two levels, so no task orders a whole type:
+
+    1. amounts are counted per type and range of ``step`` currency units,
+       and a running count over those ranges (one row per range) finds the
+       range holding each quartile's rank;
+    2. only the distinct amounts inside those ranges are counted and ordered,
+       starting from the count of all amounts below the range.
     """
-    counts = (
-        silver.where(F.col("amount").isNotNull())
-        .groupBy("transaction_type", "amount")
-        .agg(_count_rows().alias("_n"))
-    )
-    by_type = Window.partitionBy("transaction_type")
-    running = Window.partitionBy("transaction_type").orderBy("amount").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counts.select(
-        "transaction_type",
-        "amount",
-        F.sum("_n").over(running).alias("_cum"),
+    # A NULL type is a group of its own: key the joins on text plus a flag.
+    rows = silver.where(F.col("amount").isNotNull()).select(
+        F.coalesce(F.col("transaction_type"), F.lit("")).alias("_type"),
+        F.col("transaction_type").isNull().alias("_type_null"),
+        "amount", F.floor(F.col("amount") / step).alias("_range"))
+    ranges = rows.groupBy("_type", "_type_null", "_range").agg(_count_rows().alias("_n"))
+    by_type = Window.partitionBy("_type", "_type_null")
+    upto = Window.partitionBy("_type", "_type_null").orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cumulative = ranges.select(
+        "_type", "_type_null", "_range",
+        (F.sum("_n").over(upto) - F.col("_n")).alias("_below"),
+        F.sum("_n").over(upto).alias("_through"),
         F.sum("_n").over(by_type).alias("_total"),
     )
-
-    def smallest_reaching(q: float):
-        # cum >= q * n, kept exact with integers: 4 * cum >= (4q) * n.
-        quarters = int(q * 4)
-        return F.min(
-            F.when(F.col("_cum") * 4 >= F.col("_total") * quarters, F.col("amount"))
-        )
-
-    return ranked.groupBy("transaction_type").agg(
-        F.max("_total").cast("long").alias("n"),
-        F.min("amount").alias("min_amount"),
-        smallest_reaching(0.25).alias("p25"),
-        smallest_reaching(0.5).alias("p50"),
-        smallest_reaching(0.75).alias("p75"),
-        F.max("amount").alias("max_amount"),
-    )
+    # The range of quartile k (k quarters) is the first whose running count
+    # reaches k/4 of the total; integers keep the test exact.
+    targets = None
+    for name, k in QUARTERS.items():
+        hit = cumulative.where(
+            (F.col("_through") * 4 >= F.col("_total") * k) & (F.col("_below") * 4 < F.col("_total") * k)
+        ).select("_type", "_type_null", "_range", "_below", "_total", F.lit(name).alias("_q"),
+                 F.lit(k).alias("_k"))
+        targets = hit if targets is None else targets.unionByName(hit)
+    wanted = targets.select("_type", "_type_null", "_range").distinct()
+    inside = rows.join(wanted, ["_type", "_type_null", "_range"], "left_semi").groupBy(
+        "_type", "_type_null", "_range", "amount").agg(_count_rows().alias("_n"))
+    within = Window.partitionBy("_type", "_type_null", "_range").orderBy("amount").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = inside.select("_type", "_type_null", "_range", "amount",
+                            F.sum("_n").over(within).alias("_cum"))
+    picked = running.join(targets, ["_type", "_type_null", "_range"]).where(
+        (F.col("_below") + F.col("_cum")) * 4 >= F.col("_total") * F.col("_k")
+    ).groupBy("_type", "_type_null").pivot("_q", list(QUARTERS)).agg(F.min("amount"))
+    extremes = rows.groupBy("_type", "_type_null").agg(
+        _count_rows().alias("n"), F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"))
+    return extremes.join(picked, ["_type", "_type_null"]).select(
+        F.when(~F.col("_type_null"), F.col("_type")).alias("transaction_type"),
+        "n", "min_amount", *QUARTERS, "max_amount")
 
 
 def sales_by_product(sales: DataFrame) -> DataFrame:
