@@ -46,8 +46,8 @@ def parse_money(c: Column | str) -> Column:
     Unreadable text, or a value needing more than 13 integer digits, is NULL.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_TEXT), stripped.try_cast(MONEY_TYPE))
+    # The cast itself ignores the outer white space the pattern allows.
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(MONEY_TYPE))
 
 
 def money_or_zero(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import quality
+from paylake.operators import risk
 from paylake.operators.risk import rule_hits, score_history
 from paylake.plans import approx, customers, gold, loads, models, reports
 from paylake.plans.bronze import bronze
@@ -85,9 +86,7 @@ def risk_rule_hits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_full_history(spark: SparkSession, tables: str) -> DataFrame:
-    from paylake.operators.risk import score_full_history as full
-
-    return full(typed_rows(spark, tables)).select(
+    return risk.score_full_history(typed_rows(spark, tables)).select(
         "event_id", PARTITION, "customer_id", "event_ts", "amount", "prior_avg_amount",
         "velocity_count", "is_suspicious")
 
@@ -413,7 +412,7 @@ def sample_transactions_by_day(spark: SparkSession, tables: str, fraction: float
 def fraud_score_model(spark: SparkSession, tables: str) -> DataFrame:
     """Trains on silver and returns every scored transaction."""
     silver = _written(spark, silver_rows(spark, tables), "model_silver")
-    model = models.train_fraud_model(silver)
+    model = models.train_fraud_model(silver, work_folder(spark, "fraud-model"))
     return model.score(silver)
 
 

@@ -19,15 +19,19 @@ def approx_active_by_cohort(fact: DataFrame, users: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Cohort report with an estimated count of distinct active customers.
 
-    The volume stays an exact decimal sum.
+    The fact is first reduced to one row per customer (a partial aggregate),
+    so the join with the customer dimension and the sketches see customers,
+    not transactions.  The volume stays an exact decimal sum.
     """
-    joined = fact.where(F.col("customer_id").isNotNull()).select("customer_id", "amount").join(
+    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("amount").alias("_volume"))
+    joined = per_customer.join(
         users.where(F.col("customer_id").isNotNull()).select("customer_id", "cohort_month"),
         "customer_id",
     )
     return joined.groupBy("cohort_month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_est"),
-        F.sum("amount").cast(VOLUME_TYPE).alias("volume"),
+        F.sum("_volume").cast(VOLUME_TYPE).alias("volume"),
     )
 
 

@@ -245,21 +245,37 @@ def merge_by_event(spark: SparkSession, table_path: str, silver_rows: DataFrame)
 
     A new event is inserted; an existing one is replaced by a row from a
     later (or the same) batch, never by an older one, so merging a batch
-    again changes nothing.  The merged table is checkpointed before it
-    replaces the old files, which it reads.
+    again changes nothing.
+
+    The table is partitioned by the batch date of each event's current
+    version.  A merge writes the partitions of its own batch dates and
+    rewrites only the older partitions holding an event it replaces; finding
+    them reads just the key and date columns.  Rewritten partitions are
+    checkpointed before they replace the files they were read from.
     """
     incoming = silver_rows.groupBy("event_id").agg(
         F.max_by(F.struct(*SILVER_COLUMNS), F.col(PARTITION)).alias("_row")
-    ).select("_row.*", F.lit(1).alias("_src"))
+    ).select("_row.*")
     try:
-        existing = spark.read.parquet(table_path).select(*SILVER_COLUMNS).withColumn(
-            "_src", F.lit(0))
-        both = existing.unionByName(incoming)
+        keys = spark.read.parquet(table_path).select(
+            "event_id", F.col(PARTITION).alias("_stored_date"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        both = incoming
-    merged = both.groupBy("event_id").agg(
-        F.max_by(F.struct(*SILVER_COLUMNS), F.struct(PARTITION, "_src")).alias("_row")
-    ).select("_row.*").checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
+        replace_partitions(incoming.select(*SILVER_COLUMNS), table_path)
+        return
+    matched = incoming.select("event_id", PARTITION).join(keys, "event_id")
+    # Incoming rows older than the stored version are dropped.
+    stale = matched.where(F.col(PARTITION) < F.col("_stored_date")).select("event_id")
+    winners = incoming.join(stale, "event_id", "left_anti")
+    # Partitions to rewrite: the winners' own dates and the older dates that
+    # hold a version a winner replaces.
+    replaced_dates = matched.where(F.col(PARTITION) > F.col("_stored_date")).select(
+        F.col("_stored_date").alias(PARTITION))
+    touched = [r[0] for r in winners.select(PARTITION).union(replaced_dates).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(table_path).where(F.col(PARTITION).isin(touched))
+    kept = old.join(winners.select("event_id"), "event_id", "left_anti").select(*SILVER_COLUMNS)
+    rewritten = kept.unionByName(winners.select(*SILVER_COLUMNS)).checkpoint(eager=True)
+    replace_partitions(rewritten, table_path, touched)
