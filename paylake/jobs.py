@@ -336,6 +336,10 @@ def shared_device_ips(spark: SparkSession, tables: str, min_customers: int = 3)
     return customers.shared_addresses(raw_table(spark, tables), min_customers)
 
 
+def pix_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.pix_bursts(typed_rows(spark, tables))
+
+
 def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return customers.retention(typed_rows(spark, tables), customer_table(spark, tables))
 

@@ -293,3 +293,56 @@ def scd2_history(silver: DataFrame) -> DataFrame:
         F.col("event_ts").alias("start_date"),
         F.lead("event_ts").over(versions).alias("end_date"),
     ).withColumn("is_current", F.col("end_date").isNull())
+
+
+def pix_bursts(silver: DataFrame, gap_seconds: int = 600, min_transfers: int = 2) -> DataFrame:
+    """Runs of a customer's pix transfers less than ``gap_seconds`` apart.
+
+    Transfers (type exactly ``pix``, with a known time) are ordered per
+    customer by time, event id and batch date across batches; a burst starts
+    at a transfer more than ``gap_seconds`` after the previous one.  One row
+    per burst of at least ``min_transfers`` transfers: its first and last
+    time, span, transfers (repeats counting) and volume.  These show how often
+    and how far customers come near the velocity limit.
+
+    Gaps are tested per customer and day; the first transfer of a day is
+    compared with the customer's previous active day, and a burst running
+    across midnight keeps the start carried from a small per-day table, so no
+    task holds a whole customer's transfers.
+    """
+    sec = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                           F.col("event_ts"))
+    rows = silver.where(
+        F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()
+        & F.col("transaction_type").eqNullSafe(F.lit("pix"))
+    ).select("customer_id", "event_ts", "event_id", "batch_date", "amount",
+             sec.alias("_sec"), F.to_date("event_ts").alias("_day"))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("_sec", "event_id", "batch_date")
+    days = Window.partitionBy("customer_id").orderBy("_day")
+    per_day = rows.groupBy("customer_id", "_day").agg(F.max("_sec").alias("_day_last"))
+    per_day = per_day.select("customer_id", "_day",
+                             F.lag("_day_last").over(days).alias("_prev_day_last"))
+    before = F.coalesce(F.lag("_sec").over(in_day), F.col("_prev_day_last"))
+    flagged = rows.join(per_day, ["customer_id", "_day"]).withColumn(
+        "_start", F.when(before.isNull() | (F.col("_sec") - before > gap_seconds), F.col("_sec")))
+    # The latest burst start so far in the day; rows before the day's first
+    # start continue the burst carried from earlier days.
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_day_start", F.max("_start").over(so_far))
+    day_starts = flagged.groupBy("customer_id", "_day").agg(F.max("_start").alias("_last_start"))
+    carried = day_starts.select(
+        "customer_id", "_day",
+        F.max("_last_start").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    bursts = flagged.join(carried, ["customer_id", "_day"]).withColumn(
+        "_burst", F.coalesce("_day_start", "_carried"))
+    out = bursts.groupBy("customer_id", "_burst").agg(
+        F.min("event_ts").alias("burst_start"),
+        F.max("event_ts").alias("burst_end"),
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum("amount").cast(VOLUME_TYPE).alias("volume"),
+    ).where(F.col("transfers") >= min_transfers)
+    return out.select(
+        "customer_id", "burst_start", "burst_end",
+        F.timestamp_diff("SECOND", F.col("burst_start"), F.col("burst_end")).alias("span_seconds"),
+        "transfers", "volume",
+    )

@@ -69,3 +69,59 @@ def test_first_seen_devices_brute_force(spark):
             seen.add((r[2], r[3]))
             want.append((r[0], r[1], r[2], r[3], r[4], first_of[r[2]] == r))
     assert got == sorted(want)
+
+
+def brute_bursts(rows, gap=600, least=2):
+    """Bursts by walking each customer's ordered pix transfers."""
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1)
+    out = []
+    by_customer = {}
+    for r in rows:
+        event_id, batch, customer, kind, ts, amount = r
+        if customer is None or ts is None or kind != "pix":
+            continue
+        by_customer.setdefault(customer, []).append(r)
+    for customer, items in by_customer.items():
+        items.sort(key=lambda r: (r[4], r[0], r[1]))
+        runs, last = [], None
+        for r in items:
+            s = int((r[4] - epoch).total_seconds())
+            if last is None or s - last > gap:
+                runs.append([])
+            runs[-1].append(r)
+            last = s
+        for run in runs:
+            if len(run) >= least:
+                amounts = [r[5] for r in run if r[5] is not None]
+                out.append((customer, run[0][4], run[-1][4],
+                            int((run[-1][4] - run[0][4]).total_seconds()), len(run),
+                            sum(amounts) if amounts else None))
+    return sorted(out)
+
+
+def test_pix_bursts_brute_force(spark):
+    import datetime as dt
+
+    from paylake.plans.customers import pix_bursts
+
+    rnd = random.Random(21)
+    base = dt.datetime(2026, 1, 1, 23, 0)
+    rows, t = [], 0
+    for k in range(1500):
+        # Mostly short gaps, some long ones, runs across midnight and past a
+        # whole day, same-second ties and copies.
+        t += rnd.choice([0, 1, 30, 300, 599, 600, 601, 900, 5000, 90000])
+        customer = rnd.choice(["hot"] * 5 + ["a", "b", None])
+        kind = rnd.choice(["pix"] * 6 + ["ted", "PIX", None])
+        amount = None if rnd.random() < 0.05 else Decimal(rnd.randint(1, 50000)) / 100
+        ts = None if rnd.random() < 0.02 else base + dt.timedelta(seconds=t)
+        rows.append((f"e{k:05d}", dt.date(2026, 1, 2), customer, kind, ts, amount))
+        if rnd.random() < 0.05:
+            rows.append(rows[-1])
+    df = spark.createDataFrame(rows, "event_id string, batch_date date, customer_id string, "
+                                     "transaction_type string, event_ts timestamp_ntz, "
+                                     "amount decimal(15,2)")
+    got = sorted(tuple(r) for r in pix_bursts(df).collect())
+    assert got == brute_bursts(rows)
