@@ -133,3 +133,18 @@ def dim_devices(silver: DataFrame) -> DataFrame:
         "transactions",
         "customers",
     )
+
+
+GOLD_VIEWS = ("dim_date", "dim_status", "dim_users", "fact_transactions")
+
+
+def query_gold(spark, gold_root: str, sql: str):
+    """Runs read-only Spark SQL over the four gold tables.
+
+    Each table under ``gold_root`` is registered as a temporary view of its
+    own name; a missing table fails the query at once instead of returning
+    an empty result.
+    """
+    for name in GOLD_VIEWS:
+        spark.read.parquet(f"{gold_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
+    return spark.sql(sql)

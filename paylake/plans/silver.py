@@ -62,3 +62,13 @@ def refine(
         bucket_seconds=bucket_seconds,
     )
     return rule_hits(scored, rules).select(*SILVER_COLUMNS)
+
+
+def stamp_batch(rows: DataFrame, batch_date) -> DataFrame:
+    """The published silver columns with ``batch_date`` set to the run date.
+
+    For loads where the run date, not the data, names the batch.  The clear
+    tax id and helper columns are not among the published columns.
+    """
+    cols = [c for c in SILVER_COLUMNS if c != "batch_date"]
+    return rows.select(*cols, F.lit(batch_date).cast("date").alias("batch_date"))

@@ -169,3 +169,48 @@ def test_gold_export_reads_back(spark, tables_small, scratch):
         csv_io.export_csv(table, path)
         back = csv_io.read_export(spark, path, table.schema)
         assert rows_of_spark(back) == rows_of_spark(table)
+
+
+def test_nest_inverts_flatten(spark):
+    from paylake.operators.flatten import nest
+
+    raw = raw_rows(spark).drop("channel")
+    back = nest(bronze(raw))
+
+    def all_null_as_null(name, fields):
+        cond = None
+        for f in fields:
+            c = F.col(f"{name}.{f}").isNull()
+            cond = c if cond is None else cond & c
+        return F.when(cond, F.lit(None)).otherwise(F.col(name))
+
+    # Flat rows cannot tell a NULL object from an object of NULLs.
+    want = raw.withColumn(
+        "customer", all_null_as_null("customer", ["customer_id", "full_name", "document_cpf",
+                                                  "signup_date"])
+    ).withColumn("device_info", all_null_as_null("device_info", ["os", "ip_address"]))
+    assert rows_of_spark(back.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_query_gold_and_missing_table(spark, tables_small, scratch):
+    from paylake.plans.gold import query_gold
+
+    silver_path = os.path.join(scratch, "silver")
+    replace_partitions(refine(jobs.bronze_rows(spark, tables_small)), silver_path)
+    paths = loads.build_gold(spark, silver_path, os.path.join(scratch, "gold"))
+    got = query_gold(spark, os.path.join(scratch, "gold"),
+                     "SELECT d.calendar_date, count(*) AS n FROM fact_transactions f "
+                     "JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.calendar_date")
+    assert got.agg(F.sum("n")).collect()[0][0] == spark.read.parquet(
+        paths["fact_transactions"]).where(F.col("date_key").isNotNull()).count()
+    with pytest.raises(AnalysisException):
+        query_gold(spark, os.path.join(scratch, "absent"), "SELECT 1")
+
+
+def test_stamp_batch(spark):
+    from paylake.plans.silver import stamp_batch
+
+    silver = refine(bronze(raw_rows(spark)))
+    stamped = stamp_batch(silver, "2026-02-01")
+    assert {r.batch_date for r in stamped.select("batch_date").collect()} == {dt.date(2026, 2, 1)}
+    assert stamped.columns == silver.columns
