@@ -85,6 +85,11 @@ def risk_rule_hits(spark: SparkSession, tables: str) -> DataFrame:
                        "is_suspicious")
 
 
+def customer_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Rule hits and alerts per customer, with the same-batch history scope."""
+    return reports.customer_risk_profile(rule_hits(score_history(typed_rows(spark, tables))))
+
+
 def score_full_history(spark: SparkSession, tables: str) -> DataFrame:
     return risk.score_full_history(typed_rows(spark, tables)).select(
         "event_id", PARTITION, "customer_id", "event_ts", "amount", "prior_avg_amount",

@@ -300,3 +300,28 @@ def daily_status_volume(
         F.sum("alerts").cast("long").alias("alerts"),
         F.sum("volume").cast(VOLUME_TYPE).alias("volume"),
     )
+
+
+def customer_risk_profile(scored: DataFrame) -> DataFrame:
+    """Per customer: transactions, hits of each fraud rule, alerts, the share
+    of transactions flagged, and the times of the first and last alert.
+
+    ``scored`` holds rule results per row (``risk_rule_hits``); rows without a
+    customer id are left out.  One grouped aggregate with map-side partial
+    sums, so a customer with many rows costs one partial row per task.
+    """
+    flagged_ts = F.when(F.col("is_suspicious"), F.col("event_ts"))
+    return (
+        scored.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            _count_rows().alias("transactions"),
+            F.count_if(F.col("velocity_hit")).alias("velocity_hits"),
+            F.count_if(F.col("spike_hit")).alias("spike_hits"),
+            F.count_if(F.col("ceiling_hit")).alias("ceiling_hits"),
+            _alerts().alias("alerts"),
+            F.min(flagged_ts).alias("first_alert_ts"),
+            F.max(flagged_ts).alias("last_alert_ts"),
+        )
+        .withColumn("alert_pct", percentage("alerts", "transactions"))
+    )

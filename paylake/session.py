@@ -42,15 +42,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a local one only when unset.
 
-    A cluster sets ``spark.checkpoint.dir`` to shared storage; a local session
-    without it (tests, a laptop) gets a fresh temporary folder.
+    A cluster sets ``spark.checkpoint.dir`` to shared storage and a cluster
+    without it is refused; a local session without it (tests, a laptop) gets
+    a fresh temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(
-        configured or tempfile.mkdtemp(prefix="paylake-checkpoint-"))
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder: jobs write their tables and "
+                "checkpoints there, and a folder local to one machine does not survive "
+                "the loss of an executor")
+        configured = tempfile.mkdtemp(prefix="paylake-checkpoint-")
+    spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 

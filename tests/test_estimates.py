@@ -42,10 +42,14 @@ def test_approx_quartiles_within_rank_error(spark, tables_mid):
         vals = amounts[r.transaction_type]
         n = len(vals)
         assert r.n == n
+        ordered = sorted(vals)
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             rank = sum(1 for x in vals if x <= v)
             assert v in vals
-            assert abs(rank - q * n) <= 0.01 * n + 1
+            # In a tiny group, tied amounts can leave no value within 1% of
+            # q * n; the exact quantile is then the best possible answer.
+            exact = next(x for x in ordered if sum(1 for y in vals if y <= x) >= q * n)
+            assert abs(rank - q * n) <= 0.01 * n + 1 or v == exact
         assert r.p25 <= r.p50 <= r.p75
 
 
