@@ -241,8 +241,8 @@ def reconcile_layer_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cohort_report(spark: SparkSession, tables: str) -> DataFrame:
-    rows = typed_rows(spark, tables)
-    return reports.cohort_report(gold.fact_transactions(_unscored(rows)), gold.dim_users(rows))
+    """Active customers and volume per signup cohort, in one pass over silver."""
+    return reports.cohort_report_from_silver(typed_rows(spark, tables))
 
 
 def _unscored(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions import event_date, percentage, year_month
+from paylake.functions import event_date, parse_signup, percentage, year_month
 
 VOLUME_TYPE = "decimal(25,2)"
 
@@ -52,6 +52,30 @@ def cohort_report(fact: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def cohort_report_from_silver(silver: DataFrame) -> DataFrame:
+    """:func:`cohort_report` when the fact and the customer dimension are both
+    built from these silver rows.
+
+    Every silver row is a fact row, and a customer's cohort comes from the
+    greatest signup text among its rows, so one grouped pass per customer
+    gives both its volume and its cohort: one scan and one shuffle instead of
+    two of each and a join.
+    """
+    per_customer = (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sum("amount").alias("volume"), F.max("signup_text").alias("_signup"))
+    )
+    return (
+        per_customer.groupBy(year_month(parse_signup("_signup")).alias("cohort_month"))
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("volume").cast(VOLUME_TYPE).alias("volume"),
+        )
+        .orderBy(F.col("cohort_month").asc_nulls_last())
+    )
+
+
 def cohort_activity_matrix(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Active customers and volume per signup cohort and activity month."""
     per_customer_month = (

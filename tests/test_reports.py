@@ -125,3 +125,14 @@ def test_pix_bursts_brute_force(spark):
                                      "amount decimal(15,2)")
     got = sorted(tuple(r) for r in pix_bursts(df).collect())
     assert got == brute_bursts(rows)
+
+
+def test_fused_cohort_report_equals_two_table_version(spark, tables_odd):
+    from compare import rows_of_spark
+    from paylake import jobs
+    from paylake.plans.gold import dim_users, fact_transactions
+    from paylake.plans.reports import cohort_report, cohort_report_from_silver
+
+    silver = jobs.silver_rows(spark, tables_odd)
+    two = cohort_report(fact_transactions(silver), dim_users(silver))
+    assert rows_of_spark(cohort_report_from_silver(silver)) == rows_of_spark(two)
