@@ -32,6 +32,7 @@ from paylake.sources.tables import (
     PARTITION,
     append_batches,
     as_date,
+    listed_dates,
     materialize,
     read_batches,
     replace_partitions,
@@ -52,12 +53,7 @@ def lake_paths(lake: str) -> dict[str, str]:
 
 def raw_dates(spark: SparkSession, raw_root: str) -> list[dt.date]:
     """The batch dates that have a raw folder, from the file listing alone."""
-    found = set()
-    for f in read_raw(spark, raw_root).inputFiles():
-        for part in f.split("/"):
-            if part.startswith(PARTITION + "="):
-                found.add(as_date(part.split("=", 1)[1]))
-    return sorted(found)
+    return sorted(listed_dates(read_raw(spark, raw_root)))
 
 
 def ingest_bronze(spark: SparkSession, raw_root: str, bronze_path: str,

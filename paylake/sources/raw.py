@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.schemas import RAW
-from paylake.sources.tables import date_folders, replace_partitions
+from paylake.sources.tables import only_listed, replace_partitions
 
 
 def read_raw(
@@ -24,15 +24,15 @@ def read_raw(
     """Reads the raw events of the given dates (all dates when ``None``).
 
     The fixed nested schema avoids an inference pass over the input; pass
-    ``schema=None`` to infer it instead.  A requested date without a folder
-    fails the read before any work is done.
+    ``schema=None`` to infer it instead.  The folder tree is listed once and
+    the date filter prunes folders; a requested date without a folder fails
+    the read before any work is done.
     """
-    reader = spark.read.option("basePath", root)
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if dates is None:
-        return reader.json(root)
-    return reader.json(date_folders(root, dates))
+    df = reader.json(root)
+    return df if dates is None else only_listed(df, dates)
 
 
 def write_raw(df: DataFrame, root: str, dates: Iterable | None = None) -> None:

@@ -26,23 +26,38 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def date_folders(root: str, dates: Iterable) -> list[str]:
-    """The folder of each date below a table root."""
-    root = root.rstrip("/")
-    return [f"{root}/{PARTITION}={as_date(d).isoformat()}" for d in dates]
+def listed_dates(df: DataFrame) -> set[dt.date]:
+    """Batch dates that have files under a partitioned table, from the file
+    listing Spark made when the table was opened; no data is read."""
+    found = set()
+    for f in df.inputFiles():
+        for part in f.split("/"):
+            if part.startswith(PARTITION + "="):
+                found.add(as_date(part.split("=", 1)[1]))
+    return found
+
+
+def only_listed(df: DataFrame, dates: Iterable) -> DataFrame:
+    """Keeps the given dates of a partitioned table; fails if any has no files.
+
+    The filter on the partition column prunes whole folders at planning time.
+    """
+    dates = sorted({as_date(d) for d in dates})
+    missing = [d.isoformat() for d in dates if d not in listed_dates(df)]
+    if missing:
+        raise FileNotFoundError(f"no data for batch dates {missing}")
+    return df.where(F.col(PARTITION).isin([F.lit(d) for d in dates]))
 
 
 def read_batches(spark: SparkSession, path: str, dates: Iterable | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Reads the given dates of a partitioned table (all when ``None``).
 
-    Only the named folders are listed, so the read is partition-pruned; a
-    date without a folder fails the read.
+    The table root is listed once and the date filter prunes partitions; a
+    requested date without data fails before any work is done.
     """
-    reader = spark.read.format(fmt).option("basePath", path)
-    if dates is None:
-        return reader.load(path)
-    return reader.load(date_folders(path, dates))
+    df = spark.read.format(fmt).load(path)
+    return df if dates is None else only_listed(df, dates)
 
 
 def read_table(spark: SparkSession, path: str, name: str | None = None,

@@ -48,7 +48,7 @@ def test_raw_json_round_trip(spark, scratch):
 
 def test_raw_read_fails_on_missing_date(spark, scratch):
     write_raw(raw_rows(spark), scratch)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_raw(spark, scratch, [D3])
 
 
@@ -140,7 +140,7 @@ def test_pipeline_fails_before_writing_on_missing_folder(spark, scratch):
     raw_root = os.path.join(scratch, "raw")
     write_raw(raw_rows(spark), raw_root)
     lake = os.path.join(scratch, "lake")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         loads.run_pipeline(spark, raw_root, lake, [D1, D3])
     assert not os.path.exists(lake)
 
@@ -214,3 +214,12 @@ def test_stamp_batch(spark):
     stamped = stamp_batch(silver, "2026-02-01")
     assert {r.batch_date for r in stamped.select("batch_date").collect()} == {dt.date(2026, 2, 1)}
     assert stamped.columns == silver.columns
+
+
+def test_read_batches_fails_on_missing_date(spark, scratch):
+    from paylake.sources.tables import read_batches
+
+    replace_partitions(silver_of(spark, raw_rows(spark)), scratch)
+    assert read_batches(spark, scratch, [D2]).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_batches(spark, scratch, [D1, D3])
