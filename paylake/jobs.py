@@ -257,12 +257,35 @@ def cohort_activity_matrix(spark: SparkSession, tables: str) -> DataFrame:
                                           gold.dim_users(rows))
 
 
+def _newest_batches_fact(spark: SparkSession, tables: str, n: int) -> DataFrame:
+    """Fact rows of only the batches that can hold the n newest rows.
+
+    Scores depend on the row's own batch alone, so the batches holding the n
+    newest rows (by time and event id, ties at the boundary included) are
+    found from unscored rows, and only those batches are scored.
+    """
+    rows = bronze_rows(spark, tables)
+    unscored = typed(rows)
+    boundary = reports.newest(_unscored(unscored), n).agg(
+        F.min(F.struct(F.coalesce(F.col("event_ts").isNotNull(), F.lit(False)).alias("known"),
+                       "event_ts", "event_id")).alias("b")).collect()[0]["b"]
+    if boundary is None:
+        return gold.fact_transactions(refine(rows))
+    known, ts, event = boundary
+    key = F.struct(F.col("event_ts").isNotNull().alias("known"), "event_ts", "event_id")
+    edge = F.struct(F.lit(known).alias("known"), F.lit(ts).cast("timestamp_ntz").alias("event_ts"),
+                    F.lit(event).alias("event_id"))
+    dates = [r[0] for r in unscored.where(key >= edge).select(PARTITION).distinct().collect()]
+    recent = rows.where(F.col(PARTITION).isin([F.lit(d) for d in dates]))
+    return gold.fact_transactions(refine(recent))
+
+
 def risk_report(spark: SparkSession, tables: str, n: int = 25000) -> DataFrame:
-    return reports.risk_report(gold.fact_transactions(silver_rows(spark, tables)), n)
+    return reports.risk_report(_newest_batches_fact(spark, tables, n), n)
 
 
 def latest_transactions(spark: SparkSession, tables: str, n: int = 25000) -> DataFrame:
-    return reports.latest_transactions(gold.fact_transactions(silver_rows(spark, tables)), n)
+    return reports.latest_transactions(_newest_batches_fact(spark, tables, n), n)
 
 
 def daily_kpis(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,3 +136,16 @@ def test_fused_cohort_report_equals_two_table_version(spark, tables_odd):
     silver = jobs.silver_rows(spark, tables_odd)
     two = cohort_report(fact_transactions(silver), dim_users(silver))
     assert rows_of_spark(cohort_report_from_silver(silver)) == rows_of_spark(two)
+
+
+@pytest.mark.parametrize("n", [1, 2500, 100000])
+def test_newest_rows_from_recent_batches_equal_full_scoring(spark, tables_mid, n):
+    from compare import rows_of_spark
+    from paylake import jobs
+    from paylake.plans import gold, reports
+
+    fact = gold.fact_transactions(jobs.silver_rows(spark, tables_mid))
+    assert rows_of_spark(jobs.risk_report(spark, tables_mid, n)) == rows_of_spark(
+        reports.risk_report(fact, n))
+    assert rows_of_spark(jobs.latest_transactions(spark, tables_mid, n)) == rows_of_spark(
+        reports.latest_transactions(fact, n))
