@@ -223,3 +223,23 @@ def test_read_batches_fails_on_missing_date(spark, scratch):
     assert read_batches(spark, scratch, [D2]).count() == 1
     with pytest.raises(FileNotFoundError):
         read_batches(spark, scratch, [D1, D3])
+
+
+def test_read_table_registers_a_view(spark, scratch):
+    from paylake.sources.tables import read_table
+
+    silver = silver_of(spark, raw_rows(spark))
+    replace_partitions(silver, scratch)
+    read_table(spark, scratch, "silver_view")
+    assert spark.sql("SELECT count(*) FROM silver_view").collect()[0][0] == silver.count()
+
+
+def test_first_delivery_equals_reference(spark, tables_odd):
+    from compare import rows_of_duckdb
+    from paylake.operators.quality import first_delivery
+    from paylake.plans import reference
+
+    views = {t: os.path.join(tables_odd, f"{t}.parquet")
+             for t in ("raw_transactions", "customer_master", "product_sales")}
+    _, want = rows_of_duckdb(reference.statement("stream_dedup_events"), views)
+    assert rows_of_spark(first_delivery(jobs.bronze_rows(spark, tables_odd))) == want
