@@ -448,6 +448,15 @@ def fraud_score_model(spark: SparkSession, tables: str) -> DataFrame:
     return model.score(silver)
 
 
+def fraud_model_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Trains the fraud model on the earlier dates and reports, per batch date,
+    its ranking quality and whether the date was held out of training."""
+    silver = _written(spark, silver_rows(spark, tables), "metrics_silver")
+    model = models.train_fraud_model(silver, work_folder(spark, "fraud-model"))
+    quality = models.ranking_quality_by_date(model.score(silver))
+    return quality.withColumn("held_out", F.col("batch_date") > F.lit(model.split_date_value()))
+
+
 def customer_spend_segments(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     silver = _written(spark, typed_rows(spark, tables), "segment_silver")
     return models.spend_segments(silver, k)

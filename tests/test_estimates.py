@@ -139,3 +139,30 @@ def test_newest_rows_respect_n(spark, tables_mid, name):
         assert row.transactions == 2500
     else:
         assert df.count() == 2500
+
+
+def test_ranking_quality_equals_pairwise_count(spark):
+    import random
+
+    from paylake.plans.models import ranking_quality_by_date
+
+    rnd = random.Random(4)
+    rows = []
+    for k in range(600):
+        day = 1 + k % 3
+        label = rnd.random() < 0.3
+        score = min(1.0, max(0.0, rnd.gauss(0.65 if label else 0.4, 0.2)))
+        rows.append((f"2026-01-0{day}", round(score, 3), label))
+    rows.append(("2026-01-04", 0.5, False))
+    df = spark.createDataFrame(rows, "d string, fraud_score double, is_suspicious boolean")
+    df = df.selectExpr("cast(d as date) as batch_date", "fraud_score", "is_suspicious")
+    got = {r.batch_date.isoformat(): r for r in ranking_quality_by_date(df).collect()}
+    for day in ("2026-01-01", "2026-01-02", "2026-01-03"):
+        pos = [s for d, s, lab in rows if d == day and lab]
+        neg = [s for d, s, lab in rows if d == day and not lab]
+        # Pairs in the same thousandth bin count half, as in the binned sum.
+        wins = sum(1.0 if int(p * 1000) > int(q * 1000) else 0.5 if int(p * 1000) == int(q * 1000)
+                   else 0.0 for p in pos for q in neg)
+        assert got[day].alerts == len(pos)
+        assert abs(got[day].auc - wins / (len(pos) * len(neg))) < 1e-9
+    assert got["2026-01-04"].auc is None
