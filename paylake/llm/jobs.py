@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import classifier, hosts, importance, packing, secrets
+from paylake.llm import classifier, decontaminate, hosts, importance, licenses, packing, secrets
 
 URL_RULES = (
     hosts.Rule("allow", "org", "/"),
@@ -66,3 +66,13 @@ def quality_scored(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in every document, by place."""
     return secrets.find_secrets(table(spark, folder, "documents"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with each benchmark item that it holds."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with each license notice in it."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
