@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import classifier, decontaminate, hosts, importance, licenses, packing, secrets
+from paylake.llm import classifier, decontaminate, hosts, importance, licenses, near_copies, packing, secrets
 
 URL_RULES = (
     hosts.Rule("allow", "org", "/"),
@@ -76,3 +76,8 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with each license notice in it."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies."""
+    return near_copies.near_copies(table(spark, folder, "documents"))
