@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import classifier, decontaminate, hosts, importance, licenses, near_copies, packing, secrets
+from paylake.llm import (
+    class_model,
+    classifier,
+    decontaminate,
+    hosts,
+    importance,
+    licenses,
+    near_copies,
+    packing,
+    secrets,
+)
 
 URL_RULES = (
     hosts.Rule("allow", "org", "/"),
@@ -81,3 +91,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies."""
     return near_copies.near_copies(table(spark, folder, "documents"))
+
+
+def language_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a class-based model learnt from nine tenths of the documents."""
+    docs = table(spark, folder, "documents").withColumn("trained", ~held_out(10, 0))
+    scored = class_model.score_texts(docs)
+    return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
