@@ -184,3 +184,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     [batch["doc_id"][texts.first : texts.first + len(texts)], pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, score double")
+
+
+def accepted(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.scores(*features(texts, len(model.weights))) for texts in slices(batch["text"])]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) >= least))
+
+    return docs.mapInArrow(rows, docs.schema)

@@ -19,13 +19,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.hashing import mixed, slices
+from paylake.llm.hashing import Texts, mixed, slices
 from paylake.llm.phrases import PhraseIndex
 
 MIN_WORDS = 5
@@ -125,45 +127,42 @@ class Items:
         return found
 
 
-def _scan(docs: DataFrame, items: Items) -> DataFrame:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decided: dict[tuple[int, bytes], tuple[int, int]] = {}
-        for batch in batches:
-            ids = batch["doc_id"].to_pylist()
-            for texts in slices(batch["text"]):
-                words = texts.words(lower=True)
-                phrase, begin = items.index.places(texts, words)
-                if not len(phrase):
-                    continue
-                windows = np.unique(np.stack([np.maximum(begin, 0), items.length[phrase]]), axis=1)
-                best: dict[tuple[int, int], tuple[int, int]] = {}
-                for window, item in items.candidates(words, windows[0], windows[1]):
-                    own, size, edits = items.phrases[item], int(items.length[item]), int(items.index.edits[item])
-                    # a window that begins before its text still belongs to the text of its middle
-                    middle = min(int(windows[0][window]) + int(windows[1][window]) // 2, len(words) - 1)
-                    for at in {int(texts.text_of_word[min(int(windows[0][window]), len(words) - 1)]),
-                               int(texts.text_of_word[middle])}:
-                        first = max(int(windows[0][window]) - 2 * edits, int(texts.word_offsets[at]))
-                        last = min(int(windows[0][window]) + size + 2 * edits, int(texts.word_offsets[at + 1]))
-                        region = words[first:last]
-                        key = (item, region.tobytes())
-                        if key not in decided:
-                            if len(decided) > 100_000:
-                                decided.clear()
-                            decided[key] = fewest_edits(own, region)
-                        distance, end = decided[key]
-                        if distance <= edits:
-                            place = max(first + end - size, first) - int(texts.word_offsets[at])
-                            best[at, item] = min(best.get((at, item), (distance, place)), (distance, place))
-                if best:
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([ids[texts.first + at] for at, _ in best], pa.int64()),
-                        pa.array([items.ids[item] for _, item in best], pa.int64()),
-                        pa.array([d for d, _ in best.values()], pa.int32()),
-                        pa.array([p for _, p in best.values()], pa.int64())],
-                        ["doc_id", "item_id", "edits", "at_word"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, SCHEMA)
+    def held(self, texts: Texts, decided: dict[tuple[int, bytes], tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+        """(text, item): the least edits and the word at which the item begins.  ``decided`` remembers comparisons."""
+        words = texts.words(lower=True)
+        phrase, begin = self.index.places(texts, words)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        if not len(phrase):
+            return best
+        windows = np.unique(np.stack([np.maximum(begin, 0), self.length[phrase]]), axis=1)
+        for window, item in self.candidates(words, windows[0], windows[1]):
+            own, size, most = self.phrases[item], int(self.length[item]), int(self.index.edits[item])
+            start, half = int(windows[0][window]), int(windows[1][window]) // 2
+            # a window that begins before its text still belongs to the text of its middle
+            for at in {int(texts.text_of_word[min(start + k, len(words) - 1)]) for k in (0, half)}:
+                first = max(start - 2 * most, int(texts.word_offsets[at]))
+                region = words[first : min(start + size + 2 * most, int(texts.word_offsets[at + 1]))]
+                key = (item, region.tobytes())
+                if key not in decided:
+                    if len(decided) > 100_000:
+                        decided.clear()
+                    decided[key] = fewest_edits(own, region)
+                edits, end = decided[key]
+                if edits <= most:
+                    place = max(first + end - size, first) - int(texts.word_offsets[at])
+                    best[at, item] = min(best.get((at, item), (edits, place)), (edits, place))
+        return best
+
+
+def _blocks(benchmark: DataFrame, max_edit_share: float, recall: float, size: int) -> Iterator[Items]:
+    """The benchmark in blocks of ``size`` items; an empty benchmark is one empty block."""
+    rows = benchmark.select("item_id", "text").toLocalIterator()
+    block = list(islice(rows, size))
+    while True:
+        yield Items([r["item_id"] for r in block], [r["text"] for r in block], max_edit_share, recall)
+        block = list(islice(rows, size))
+        if not block:
+            return
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE,
@@ -173,15 +172,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_share: float =
     ``edits`` is the least number of word edits and at most ``max_edit_share`` of the item's words.
     The tasks get ``block_items`` items at a time; a larger benchmark takes several passes over the texts.
     """
-    out, ids, texts = None, [], []
-    rows = benchmark.select("item_id", "text").toLocalIterator()
-    for row in rows:
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        if len(ids) == block_items:
-            part = _scan(docs, Items(ids, texts, max_edit_share, recall))
-            out, ids, texts = part if out is None else out.unionByName(part), [], []
-    if ids or out is None:
-        part = _scan(docs, Items(ids, texts, max_edit_share, recall))
-        out = part if out is None else out.unionByName(part)
-    return out
+
+    def scan(items: Items) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            decided: dict = {}
+            for batch in batches:
+                for texts in slices(batch["text"]):
+                    best = items.held(texts, decided)
+                    if best:
+                        yield pa.RecordBatch.from_arrays([
+                            batch["doc_id"].take(pa.array([texts.first + at for at, _ in best])),
+                            pa.array([items.ids[item] for _, item in best], pa.int64()),
+                            pa.array([edits for edits, _ in best.values()], pa.int32()),
+                            pa.array([place for _, place in best.values()], pa.int64())],
+                            ["doc_id", "item_id", "edits", "at_word"])
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, SCHEMA)
+
+    return reduce(DataFrame.unionByName, map(scan, _blocks(benchmark, max_edit_share, recall, block_items)))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE,
+                  recall: float = RECALL, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text holds no item of ``benchmark``."""
+
+    def clean(docs: DataFrame, items: Items) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            decided: dict = {}
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for texts in slices(batch["text"]):
+                    for at, _ in items.held(texts, decided):
+                        keep[texts.first + at] = False
+                yield batch.filter(pa.array(keep))
+
+        return docs.mapInArrow(rows, docs.schema)
+
+    return reduce(clean, _blocks(benchmark, max_edit_share, recall, block_items), docs)

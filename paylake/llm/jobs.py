@@ -16,6 +16,7 @@ from paylake.llm import (
     licenses,
     near_copies,
     packing,
+    repeats,
     secrets,
 )
 
@@ -99,3 +100,8 @@ def language_scored(spark: SparkSession, folder: str) -> DataFrame:
     scored = class_model.score_texts(docs)
     return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the passages of 400 bytes removed that occur more than once."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))

@@ -204,3 +204,13 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_copies", F.lit(0)).cast("long").alias("n_copies"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+
+
+def first_of_each(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the smallest doc_id of their class.
+
+    Rows with equal id and text are one document and stay once.  Rows with a null id are in no class.
+    """
+    classes = near_copies(docs, similarity, recall)
+    later = classes.where("doc_id <> class_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds of the fixed patterns, in the order that breaks ties between equal starts.
@@ -126,18 +126,19 @@ def find_secrets(docs: DataFrame, threshold: float = 0.4) -> DataFrame:
         rows, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
-def redact(docs: DataFrame, mask: str = "[secret]", threshold: float = 0.4) -> DataFrame:
-    """``docs`` with every span in column text replaced by ``mask``; texts without one stay as they are."""
+def redacted(text: Column, mask: str = "[secret]", threshold: float = 0.4) -> Column:
+    """``text`` with every span replaced by ``mask``; a text without one stays as it is."""
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> str | None:
+        def one(text: str) -> str:
             out, at = [], 0
             for start, end, _ in secret_spans(text, threshold)[1]:
                 if start >= at:
                     out += [text[at:start], mask]
                 at = max(at, end)
             return "".join([*out, text[at:]]) if out else text
+
         return texts.map(one, na_action="ignore")
 
-    return docs.withColumn("text", clean("text"))
+    return clean(text)
