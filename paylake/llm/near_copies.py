@@ -36,6 +36,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 SMALL = 8
 DEPTH = 3
+SAMPLES = 24
 
 
 def runs_for(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -111,10 +112,24 @@ def _jaccard(left: Column, right: Column) -> Column:
     return index(left, right)
 
 
-def candidate_links(texts: DataFrame, runs: int, small: int = SMALL, depth: int = DEPTH) -> DataFrame:
-    """(a, b) with a < b: pairs of ``texts`` (doc_id, sampled) that the paths bring together."""
-    node = texts.select("doc_id", "sampled", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    node = node.withColumn("path", F.xxhash64("run", F.get("sampled", F.col("run"))))
+def least_agreement(similarity: float = SIMILARITY, missed: float = 0.002) -> int:
+    """Sampled shingles of ``SAMPLES`` that all but a share ``missed`` of the pairs at the least similarity agree in."""
+    below, agree = 0.0, 0
+    while True:
+        below += math.comb(SAMPLES, agree) * similarity**agree * (1 - similarity) ** (SAMPLES - agree)
+        if below > missed:
+            return agree
+        agree += 1
+
+
+def candidate_links(texts: DataFrame, runs: int, similarity: float = SIMILARITY, small: int = SMALL,
+                    depth: int = DEPTH) -> DataFrame:
+    """(a, b) with a < b: pairs of ``texts`` (doc_id, sampled) that the paths bring together.
+
+    Pairs whose sampled shingles agree too rarely for the similarity are left out.
+    """
+    node = texts.select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.xxhash64(run, F.get("sampled", run)))).alias("path"))
     links = None
     for level in range(1, depth + 1):
         sizes = node.groupBy("path").agg(
@@ -131,9 +146,14 @@ def candidate_links(texts: DataFrame, runs: int, small: int = SMALL, depth: int
             links = links.union(star.select(F.least("doc_id", "other"), F.greatest("doc_id", "other")))
         else:
             steps = F.array(*(F.lit(runs + 2 * (level - 1) + k) for k in range(2)))
-            node = node.select("doc_id", "sampled", "path", F.explode(steps).alias("step")).select(
-                "doc_id", "sampled", F.xxhash64("path", "step", F.get("sampled", F.col("step"))).alias("path"))
-    return links.distinct()
+            node = node.select("doc_id", "path").join(texts.select("doc_id", "sampled"), "doc_id").select(
+                "doc_id", F.explode(F.transform(steps, lambda step: F.xxhash64("path", step, F.get("sampled", step)))
+                                    ).alias("path"))
+    agree = F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
+    return (links.distinct()
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("sampled").alias("left")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("sampled").alias("right")), "b")
+            .where(agree >= least_agreement(similarity)).select("a", "b"))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -173,11 +193,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     spark = docs.sparkSession
     folder = work_folder(spark, "near-copies")
     runs = runs_for(similarity, recall)
-    sketch(docs, runs + 2 * (DEPTH - 1)).write.parquet(f"{folder}/sketch")
+    sketch(docs, SAMPLES).write.parquet(f"{folder}/sketch")
     sketches = spark.read.parquet(f"{folder}/sketch")
-    texts = sketches.groupBy("copy").agg(
-        F.min("doc_id").alias("doc_id"), F.min("sampled").alias("sampled"))
-    candidate_links(texts, runs).write.parquet(f"{folder}/candidates")
+    sketches.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.min("sampled").alias("sampled")).groupBy(
+        "doc_id").agg(F.min("sampled").alias("sampled")).write.parquet(f"{folder}/distinct")
+    candidate_links(spark.read.parquet(f"{folder}/distinct"), runs, similarity).write.parquet(f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
 
     # the texts of candidates are set aside first, so that the joins below do not move all others
