@@ -202,7 +202,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
     # the texts of candidates are set aside first, so that the joins below do not move all others
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    # (their number grows with the corpus, so they are never broadcast)
+    (docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id")
      .groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
      .write.parquet(f"{folder}/texts"))
     text = spark.read.parquet(f"{folder}/texts")
