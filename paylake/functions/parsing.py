@@ -14,14 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # A decimal number: optional sign, digits with an optional point, optional
 # exponent; outer white space is allowed.
 NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Day/month/year with a one- or two-digit day and month and a four-digit year.
-DAY_FIRST_DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DAY_FIRST_DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 MONEY_TYPE = "decimal(15,2)"
 

@@ -11,6 +11,7 @@ the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paylake.operators import quality
@@ -186,7 +187,8 @@ def build_fact_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, tables: str) -> DataFrame:
-    return _written(spark, gold.dim_date(typed_rows(spark, tables)), "dim_date")
+    table = _written(spark, gold.dim_date(typed_rows(spark, tables)), "dim_date")
+    return table.orderBy(F.col("date_key").asc_nulls_last())
 
 
 def build_dim_status(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,26 +260,23 @@ def cohort_activity_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _newest_batches_fact(spark: SparkSession, tables: str, n: int) -> DataFrame:
-    """Fact rows of only the batches that can hold the n newest rows.
+    """Fact rows of the hours that hold the n newest rows, ties at the edge included.
 
-    Scores depend on the row's own batch alone, so the batches holding the n
-    newest rows (by time and event id, ties at the boundary included) are
-    found from unscored rows, and only those batches are scored.
+    Rows are counted by hour to find the hour that completes n; only batches with
+    rows since then are scored, since a score depends on the row's own batch alone.
+    The hour stays text all the way, so no time zone can shift it.
     """
     rows = bronze_rows(spark, tables)
     unscored = typed(rows)
-    boundary = reports.newest(_unscored(unscored), n).agg(
-        F.min(F.struct(F.coalesce(F.col("event_ts").isNotNull(), F.lit(False)).alias("known"),
-                       "event_ts", "event_id")).alias("b")).collect()[0]["b"]
-    if boundary is None:
+    hour = F.substring(F.col("event_ts").cast("string"), 1, 13)
+    by_hour = unscored.groupBy(hour.alias("hour")).agg(F.count("*").alias("n")).where("hour is not null")
+    so_far = F.sum("n").over(Window.orderBy(F.desc("hour")))
+    edge = by_hour.withColumn("so_far", so_far).where(F.col("so_far") >= n).agg(F.max("hour")).first()[0]
+    if edge is None:
         return gold.fact_transactions(refine(rows))
-    known, ts, event = boundary
-    key = F.struct(F.col("event_ts").isNotNull().alias("known"), "event_ts", "event_id")
-    edge = F.struct(F.lit(known).alias("known"), F.lit(ts).cast("timestamp_ntz").alias("event_ts"),
-                    F.lit(event).alias("event_id"))
-    dates = [r[0] for r in unscored.where(key >= edge).select(PARTITION).distinct().collect()]
+    dates = [r[0] for r in unscored.where(hour >= edge).select(PARTITION).distinct().collect()]
     recent = rows.where(F.col(PARTITION).isin([F.lit(d) for d in dates]))
-    return gold.fact_transactions(refine(recent))
+    return gold.fact_transactions(refine(recent)).where(hour >= edge)
 
 
 def risk_report(spark: SparkSession, tables: str, n: int = 25000) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType
 
 from paylake.functions import parse_money, parse_signup, parse_timestamp
 
-CPF_TEXT = r"^\d{3}\.\d{3}\.\d{3}-\d{2}$|^\d{11}$"
+CPF_TEXT = r"^\d{3}\.\d{3}\.\d{3}-\d{2}\z|^\d{11}\z"
 
 
 def latest_delivery(rows: DataFrame, key: str = "event_id",

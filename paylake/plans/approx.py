@@ -81,12 +81,15 @@ def approx_distinct_ips_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_by_day(raw: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keeps each row independently with probability ``fraction``.
+    """Keeps each row of a file table independently with probability ``fraction``.
 
-    Repeated rows are drawn separately; the same seed over the same input
-    files gives the same sample.
+    The draw is a hash of the seed and the row's place in its file, so repeated
+    rows are drawn separately and the same files give the same sample, however
+    Spark splits them.
     """
-    return raw.select(
+    steps = 1 << 40
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return raw.where(F.pmod(place, F.lit(steps)) < int(fraction * steps)).select(
         "event_id", "batch_date",
         F.col("customer.customer_id").alias("customer_id"), "transaction_amount",
-    ).sample(withReplacement=False, fraction=fraction, seed=seed)
+    )

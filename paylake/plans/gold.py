@@ -138,13 +138,22 @@ def dim_devices(silver: DataFrame) -> DataFrame:
 GOLD_VIEWS = ("dim_date", "dim_status", "dim_users", "fact_transactions")
 
 
+def current_version_path(gold_root: str) -> str:
+    return f"{gold_root.rstrip('/')}/_current"
+
+
+def gold_paths(spark, gold_root: str) -> dict[str, str]:
+    """Paths of the four tables of the newest complete build; fails if there is none."""
+    version = spark.read.parquet(current_version_path(gold_root)).agg(F.max_by("version", "built_at")).first()[0]
+    return {name: f"{gold_root.rstrip('/')}/{version}/{name}" for name in GOLD_VIEWS}
+
+
 def query_gold(spark, gold_root: str, sql: str):
-    """Runs read-only Spark SQL over the four gold tables.
+    """Runs read-only Spark SQL over the four gold tables of the newest complete build.
 
-    Each table under ``gold_root`` is registered as a temporary view of its
-    own name; a missing table fails the query at once instead of returning
-    an empty result.
+    Each table is registered as a temporary view of its own name; a missing
+    build fails the query at once instead of returning an empty result.
     """
-    for name in GOLD_VIEWS:
-        spark.read.parquet(f"{gold_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
+    for name, path in gold_paths(spark, gold_root).items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
     return spark.sql(sql)

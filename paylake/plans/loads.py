@@ -4,8 +4,9 @@ Table layout below a lake root::
 
     <lake>/bronze/batch_date=.../       flat text rows
     <lake>/silver/batch_date=.../       typed and scored rows
-    <lake>/gold/{dim_date,dim_status,dim_users,fact_transactions}/
-    <lake>/_progress/                   one row per completed batch date
+    <lake>/gold/<version>/{dim_date,dim_status,dim_users,fact_transactions}/
+    <lake>/gold/_current/               the versions completed; the newest counts
+    <lake>/_progress/<run>/             one row per batch date that a run completed
 
 Bronze and silver loads replace exactly the dates they load, so a rerun or a
 backfill never duplicates rows.  Progress rows are written only after a
@@ -16,6 +17,7 @@ and redoes the rest, replacing any partial output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +26,14 @@ from pyspark.sql import functions as F
 
 from paylake.operators.risk import DEFAULT_RULES, RiskRules, rule_hits, score_history
 from paylake.plans.bronze import bronze
-from paylake.plans.gold import dim_date, dim_status, dim_users, fact_transactions
+from paylake.plans.gold import (
+    current_version_path,
+    dim_date,
+    dim_status,
+    dim_users,
+    fact_transactions,
+    gold_paths,
+)
 from paylake.plans.silver import refine, typed
 from paylake.schemas import SILVER_COLUMNS
 from paylake.sources.raw import read_raw
@@ -146,7 +155,12 @@ def load_silver_resumable(
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_root: str) -> dict[str, str]:
-    """Rebuilds the four gold tables in full from all of silver."""
+    """Rebuilds the four gold tables in full from all of silver.
+
+    The tables go to a new version folder.  Only when all are complete does one
+    row make that version the current one, so a build that fails leaves readers
+    of ``gold_paths`` with the previous tables, whole.
+    """
     silver = spark.read.parquet(silver_path)
     builders = {
         "dim_date": dim_date,
@@ -154,12 +168,12 @@ def build_gold(spark: SparkSession, silver_path: str, gold_root: str) -> dict[st
         "dim_users": dim_users,
         "fact_transactions": fact_transactions,
     }
-    out = {}
+    version = f"version-{uuid.uuid4().hex[:12]}"
     for name, build in builders.items():
-        path = f"{gold_root.rstrip('/')}/{name}"
-        materialize(build(silver), path)
-        out[name] = path
-    return out
+        materialize(build(silver), f"{gold_root.rstrip('/')}/{version}/{name}")
+    spark.createDataFrame([(version,)], "version string").withColumn(
+        "built_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(current_version_path(gold_root))
+    return gold_paths(spark, gold_root)
 
 
 def run_pipeline(
@@ -169,28 +183,33 @@ def run_pipeline(
     dates: Iterable | None = None,
     dates_per_job: int = 31,
     rules: RiskRules = DEFAULT_RULES,
+    run_id: str | None = None,
 ) -> dict[str, str]:
     """Takes batch dates from raw events to the gold star schema.
 
     Every requested date must have a raw folder; otherwise the run fails
     before anything is written.  Bronze and silver partitions of the requested
-    dates are replaced, other dates are kept, and the gold tables are rebuilt
-    from all of silver.  Dates already recorded as complete are skipped, so a
-    restarted run finishes only the rest; running the same dates again, or
-    all dates in one call instead of one call per date, gives the same tables.
-    Returns the gold table paths.
+    dates are replaced, also those loaded before, so corrected batches take
+    effect and withdrawn ones (a folder without rows) are cleared.  Other dates
+    are kept, and the gold tables are rebuilt from all of silver.
+
+    A run that may have to be restarted gets a ``run_id``: started again under
+    the same one, it does only the dates it had not finished.  Returns the gold
+    table paths.
     """
     paths = lake_paths(lake)
     if dates is None:
         dates = raw_dates(spark, raw_root)
     dates = sorted({as_date(d) for d in dates})
     read_raw(spark, raw_root, dates)  # fails now if any folder is missing
-    done = completed_dates(spark, paths["progress"])
-    pending = [d for d in dates if d not in done]
-    for group in chunks(pending, dates_per_job):
-        ingest_bronze(spark, raw_root, paths["bronze"], group)
-        load_silver(spark, paths["bronze"], paths["silver"], group, rules)
-        mark_complete(spark, paths["progress"], group)
+    progress = f"{paths['progress']}/{run_id}"
+    done = completed_dates(spark, progress) if run_id else set()
+    for group in chunks([d for d in dates if d not in done], dates_per_job):
+        filled = ingest_bronze(spark, raw_root, paths["bronze"], group)
+        rows = read_batches(spark, paths["bronze"], filled) if filled else bronze(read_raw(spark, raw_root, group))
+        replace_partitions(refine(rows, rules), paths["silver"], group)
+        if run_id:
+            mark_complete(spark, progress, group)
     return build_gold(spark, paths["silver"], paths["gold"])
 
 

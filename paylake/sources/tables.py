@@ -43,7 +43,8 @@ def only_listed(df: DataFrame, dates: Iterable) -> DataFrame:
     The filter on the partition column prunes whole folders at planning time.
     """
     dates = sorted({as_date(d) for d in dates})
-    missing = [d.isoformat() for d in dates if d not in listed_dates(df)]
+    listed = listed_dates(df)
+    missing = [d.isoformat() for d in dates if d not in listed]
     if missing:
         raise FileNotFoundError(f"no data for batch dates {missing}")
     return df.where(F.col(PARTITION).isin([F.lit(d) for d in dates]))
@@ -132,7 +133,9 @@ def replace_partitions(
 
     With ``dates`` given, a row outside them fails the write, and a named date
     with no rows is emptied.  The dates that had rows are observed during the
-    write itself, with no extra pass; they are returned.
+    write itself, with no extra pass; they are returned.  Rows are brought
+    together by date first, so that a date gets few files; a large date is
+    still split over several tasks.
     """
     spark = df.sparkSession
     out = df
@@ -140,7 +143,7 @@ def replace_partitions(
         dates = sorted({as_date(d) for d in dates})
         out = only_dates(df, dates)
     seen = Observation(f"dates_{uuid.uuid4().hex[:8]}")
-    out = out.observe(seen, F.collect_set(F.col(PARTITION)).alias("dates"))
+    out = out.hint("rebalance", F.col(PARTITION)).observe(seen, F.collect_set(F.col(PARTITION)).alias("dates"))
     writer = (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -166,3 +166,19 @@ def test_ranking_quality_equals_pairwise_count(spark):
         assert got[day].alerts == len(pos)
         assert abs(got[day].auc - wins / (len(pos) * len(neg))) < 1e-9
     assert got["2026-01-04"].auc is None
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, tables_mid):
+    from paylake import jobs
+    from paylake.plans.approx import sample_by_day
+
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for part in (size, "200k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            rows = sample_by_day(jobs.raw_table(spark, tables_mid), 0.05, 7)
+            found.append(sorted(r.event_id for r in rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found[0] == found[1] and found[0]

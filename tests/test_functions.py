@@ -99,3 +99,10 @@ def test_percentage(spark):
     df = spark.createDataFrame([(1, 4), (0, 0), (None, 3)], "a bigint, b bigint")
     got = [r[0] for r in df.select(percentage("a", "b")).collect()]
     assert got == [25.0, 0.0, 0.0]
+
+
+def test_text_with_a_trailing_newline_is_no_time(spark):
+    from paylake.functions import parse_timestamp
+
+    rows = spark.createDataFrame([("2026-01-02 03:04:05",), ("2026-01-02 03:04:05\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("t")).collect()] == [False, True]

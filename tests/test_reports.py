@@ -149,3 +149,23 @@ def test_newest_rows_from_recent_batches_equal_full_scoring(spark, tables_mid, n
         reports.risk_report(fact, n))
     assert rows_of_spark(jobs.latest_transactions(spark, tables_mid, n)) == rows_of_spark(
         reports.latest_transactions(fact, n))
+
+
+def test_newest_rows_do_not_depend_on_time_zones(spark, tables_small, monkeypatch):
+    import time
+
+    from paylake import jobs
+
+    want = jobs.latest_transactions(spark, tables_small, 20).select("event_id").collect()
+    assert len(want) == 20
+    session = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for here, there in (("America/Sao_Paulo", "UTC"), ("UTC", "Asia/Tokyo")):
+            monkeypatch.setenv("TZ", here)
+            time.tzset()
+            spark.conf.set("spark.sql.session.timeZone", there)
+            assert jobs.latest_transactions(spark, tables_small, 20).select("event_id").collect() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", session)
+        monkeypatch.undo()
+        time.tzset()

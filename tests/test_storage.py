@@ -243,3 +243,73 @@ def test_first_delivery_equals_reference(spark, tables_odd):
              for t in ("raw_transactions", "customer_master", "product_sales")}
     _, want = rows_of_duckdb(reference.statement("stream_dedup_events"), views)
     assert rows_of_spark(first_delivery(jobs.bronze_rows(spark, tables_odd))) == want
+
+
+def test_named_dates_are_always_loaded_anew(spark, scratch):
+    raw_root, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    rows = raw_rows(spark)
+    write_raw(rows, raw_root)
+    dates = loads.raw_dates(spark, raw_root)
+    loads.run_pipeline(spark, raw_root, lake, dates)
+    corrected = rows.where(F.col("batch_date") == F.lit(dates[0])).withColumn("transaction_amount", F.lit("7.77"))
+    write_raw(corrected, raw_root)
+    # a withdrawn batch: its folder holds a file without rows
+    rows.drop("batch_date").where("false").coalesce(1).write.mode("overwrite").json(
+        os.path.join(raw_root, f"batch_date={dates[1]}"))
+    for _ in range(2):
+        gold = loads.run_pipeline(spark, raw_root, lake, dates[:2])
+        fact = spark.read.parquet(gold["fact_transactions"])
+        assert {str(r.amount) for r in fact.collect()} == {"7.77"}
+        assert fact.count() == corrected.count()
+
+
+def test_a_run_with_an_id_does_only_what_is_left(spark, scratch, monkeypatch):
+    raw_root, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    write_raw(raw_rows(spark), raw_root)
+    dates = loads.raw_dates(spark, raw_root)
+    loads.run_pipeline(spark, raw_root, lake, dates[:1], run_id="monday")
+    loaded = []
+    ingest = loads.ingest_bronze
+    monkeypatch.setattr(loads, "ingest_bronze", lambda *a: loaded.extend(a[3]) or ingest(*a))
+    loads.run_pipeline(spark, raw_root, lake, dates, run_id="monday")
+    assert loaded == dates[1:]
+
+
+def test_failed_gold_build_leaves_the_previous_tables(spark, scratch, monkeypatch):
+    silver_path, root = os.path.join(scratch, "silver"), os.path.join(scratch, "gold")
+    replace_partitions(silver_of(spark, raw_rows(spark)), silver_path)
+    before = loads.build_gold(spark, silver_path, root)
+
+    def broken(silver):
+        return silver.select(F.raise_error(F.lit("made to fail")).alias("x"))
+
+    monkeypatch.setattr(loads, "fact_transactions", broken)
+    with pytest.raises(Exception, match="made to fail"):
+        loads.build_gold(spark, silver_path, root)
+    assert loads.gold_paths(spark, root) == before
+    assert all(spark.read.parquet(p).count() for p in before.values())
+
+
+def test_command_reports_failure_by_exit_code(spark, scratch, capsys):
+    from paylake.command import run_date
+
+    raw_root, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    write_raw(raw_rows(spark), raw_root)
+    first = str(loads.raw_dates(spark, raw_root)[0])
+    assert run_date(spark, raw_root, lake, [first]) == 0
+    for arguments in (["2031-01-01"], ["not-a-date"], [], [first, first]):
+        assert run_date(spark, raw_root, lake, arguments) == 1
+        assert "load failed" in capsys.readouterr().err
+
+
+def test_export_keeps_null_and_empty_text_apart(spark, scratch):
+    table = spark.createDataFrame([(1, None), (2, ""), (3, " a,\"b\"\n"), (4, "\\N")], "id int, text string")
+    csv_io.export_csv(table, scratch)
+    assert rows_of_spark(csv_io.read_export(spark, scratch, table.schema)) == rows_of_spark(table)
+
+
+def test_few_files_for_each_date(spark, scratch):
+    rows = silver_of(spark, raw_rows(spark)).repartition(8)
+    replace_partitions(rows, scratch)
+    files = [f for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
+    assert len(files) == rows.select("batch_date").distinct().count()
