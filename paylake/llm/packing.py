@@ -29,7 +29,7 @@ from paylake.llm.hashing import Texts, distinct, hash_runs, slices
 
 WINDOW = 2048
 END_ID = 1
-BLOCK_TOKENS = 6_000_000
+BLOCK_TOKENS = 3_000_000
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -49,7 +49,7 @@ class Encoder:
     whole.
     """
 
-    def __init__(self, folder: str, remembered: int = 1_000_000):
+    def __init__(self, folder: str, remembered: int = 400_000):
         import tiktoken
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -94,7 +94,7 @@ class Encoder:
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers, without an end id; null is empty."""
         odd = pc.match_substring_regex(column.fill_null(""), ODD).to_numpy(zero_copy_only=False)
-        for texts in slices(column, 4_000_000):
+        for texts in slices(column):
             cuts = distinct(np.concatenate([texts.offsets, texts.ends]))
             if len(cuts) < 2:
                 yield from (np.zeros(0, np.uint32) for _ in range(len(texts)))
