@@ -86,7 +86,7 @@ def descend(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost
     # each class weighs the same in total, so that a rare class is not given up
     share = np.where(labels > 0, (labels > 0).mean(), (labels <= 0).mean())
     softness = share / cost
-    values = [ratios[r] / np.sqrt(max(len(r), 1)) for r in rows]
+    values = [(ratios[r] / np.sqrt(max(len(r), 1))).astype(np.float32) for r in rows]
     norm = np.array([v @ v for v in values]) + 1 + softness
     plane, offset, dual = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     order = np.random.default_rng(seed)
@@ -158,8 +158,8 @@ def train(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, max_rows:
                      pa.array(blobs, pa.binary())], ["doc_id", "label", "found"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [(i, y, np.frombuffer(f, np.int32)) for b in batches
-                 for i, y, f in zip(*(b[c].to_pylist() for c in ("doc_id", "label", "found")), strict=True)]
+        table = [(i.as_py(), y.as_py(), np.frombuffer(f.as_buffer(), np.int32)) for b in batches
+                 for i, y, f in zip(b["doc_id"], b["label"], b["found"], strict=True)]
         table.sort(key=lambda row: row[0] * 0x9E3779B97F4A7C15 % (1 << 64))
         model = fit([f for _, _, f in table], np.array([y for _, y, _ in table]), buckets)
         yield pa.RecordBatch.from_arrays(

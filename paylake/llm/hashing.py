@@ -179,3 +179,4 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield Texts(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], at)
         at = to
+    pa.default_memory_pool().release_unused()  # a worker lives on between tasks and should not keep what it freed

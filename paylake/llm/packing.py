@@ -13,9 +13,11 @@ between machines and memory does not grow with the corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -51,21 +53,28 @@ class Encoder:
 
     def __init__(self, folder: str, remembered: int = 400_000):
         import tiktoken
-        from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        self.path = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         # the vocabulary writes each byte as a printable character; its ids are also the merge ranks
         printable = set(ByteLevel.alphabet())
         plain = [b for b in range(256) if chr(b) in printable]
         as_byte = {chr(b): b for b in plain} | {
             chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        ranks = {bytes(as_byte[c] for c in token): i for token, i in self.whole.get_vocab().items()
-                 if token != "<|endoftext|>"}
-        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items() if token != "<|endoftext|>"}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})._core_bpe
         self.remembered = remembered
         self._forget()
 
+    @cached_property
+    def whole(self):
+        """The tokenizer itself, loaded only for texts that need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _forget(self) -> None:
         self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
