@@ -132,5 +132,6 @@ def select_by_importance(docs: DataFrame, trusted_ids: DataFrame, **limits) -> D
     ``trusted_ids`` holds the doc_id of the trusted texts; repeated and null ids do no harm.
     """
     trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    counts = gram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left"))
+    # the trusted ids grow with the corpus, so they are never broadcast
+    counts = gram_counts(docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left"))
     return judge(docs, log_ratios(counts), **limits)
