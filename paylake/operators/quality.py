@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -152,39 +153,38 @@ def split_invalid(bronze_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    known = dim.where(F.col(key).isNotNull()).select(key).distinct()
-    return per_key.join(known, key, "left_anti").agg(F.sum("_n").alias("bad_rows"))
-
-
-def _duplicates(dim: DataFrame, key: str) -> DataFrame:
-    counts = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > 1).agg(F.sum("_n").alias("bad_rows"))
-
-
-def _nulls(fact: DataFrame, key: str) -> DataFrame:
-    return fact.agg(F.count_if(F.col(key).isNull()).alias("bad_rows"))
-
-
 def star_integrity(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Nine referential checks of the star schema, one row each.
 
     NULL and orphan foreign keys in the fact (each row counting), and
-    dimension rows whose key occurs more than once.
+    dimension rows whose key occurs more than once.  The fact is read once:
+    its rows are counted per key value, and the counts meet the dimensions'.
     """
     keys = {"date": ("dim_date", "date_key"), "status": ("dim_status", "status_key"),
             "customer": ("dim_users", "customer_id")}
-    parts = []
-    for prefix, (dim_name, key) in keys.items():
-        dim = dims[dim_name]
-        parts.append(_nulls(fact, key).select(F.lit(f"{prefix}_null").alias("check_name"), "bad_rows"))
-        parts.append(_orphans(fact, dim, key).select(F.lit(f"{prefix}_orphan").alias("check_name"), "bad_rows"))
-        parts.append(_duplicates(dim, key).select(F.lit(f"{prefix}_dup").alias("check_name"), "bad_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("long").alias("bad_rows"))
+
+    def named(prefix: str, key: str):
+        return F.struct(F.lit(prefix).alias("key"), F.col(key).cast("string").alias("value"))
+
+    used = (
+        fact.select(F.explode(F.array(*[named(p, key) for p, (_, key) in keys.items()])).alias("k"))
+        .groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    )
+    defined = reduce(DataFrame.unionByName, [
+        dims[dim].select(named(p, key).alias("k")) for p, (dim, key) in keys.items()])
+    defined = defined.where("k.value is not null").groupBy("k.key", "k.value").agg(
+        F.count(F.lit(1)).alias("dim_rows"))
+    checks = {
+        "null": ("fact_rows", F.col("value").isNull()),
+        "orphan": ("fact_rows", F.col("value").isNotNull() & F.col("dim_rows").isNull()),
+        "dup": ("dim_rows", F.col("dim_rows") > 1),
+    }
+    totals = used.join(defined, ["key", "value"], "full").agg(*[
+        F.coalesce(F.sum(F.when((F.col("key") == p) & bad, F.col(rows))), F.lit(0)).alias(f"{p}_{check}")
+        for p in keys for check, (rows, bad) in checks.items()])
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("bad_rows"))
+        for name in totals.columns])).alias("c")).select("c.check_name", "c.bad_rows")
 
 
 def layer_counts(raw: DataFrame, bronze: DataFrame, silver: DataFrame,

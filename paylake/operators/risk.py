@@ -161,7 +161,13 @@ def score_history(
         F.col("_risk_sec").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]
     )
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    trailing = Window.partitionBy(*part).orderBy("_risk_sec").rangeBetween(-span, 0)
+    # A sliding frame would hold its ten minutes of rows on the heap, however many they are.
+    # The count up to now less the count up to the frame's start needs no such buffer.
+    by_time = Window.partitionBy(*part).orderBy("_risk_sec")
+    pix_so_far = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+    pix_outdated = F.when(
+        F.col("_risk_sec").isNotNull(),
+        F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1)))
     own_amount = F.when(F.col("_risk_own"), F.col(amount))
     # Both running measures share one window node; the trailing count orders
     # by a prefix of the same keys, so it reuses that sort.
@@ -172,7 +178,7 @@ def score_history(
             F.count(own_amount).over(before).alias("_risk_in_cnt"),
             F.count(F.when(F.col("_risk_own"), F.lit(1))).over(before).alias("_risk_in_rows"),
         )
-        .withColumn("velocity_count", F.sum("_risk_pix").over(trailing).cast("long"))
+        .withColumn("velocity_count", (pix_so_far - F.coalesce(pix_outdated, F.lit(0))).cast("long"))
         .where(F.col("_risk_own"))
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions import event_date, parse_signup, year_month
+from paylake.functions import epoch_seconds, event_date, parse_signup, year_month
 
 VOLUME_TYPE = "decimal(25,2)"
 
@@ -65,19 +65,31 @@ def rolling_volume(silver: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def zscore_outliers(silver: DataFrame, threshold: float = 3.0) -> DataFrame:
+def zscore_outliers(silver: DataFrame, threshold: float = 3.0, spread: int = 16) -> DataFrame:
     """Transactions more than ``threshold`` population standard deviations from
-    their customer's mean amount over the whole history."""
+    their customer's mean amount over the whole history.
+
+    Only customers whose least or greatest amount is an outlier are joined back.
+    Each has ``spread`` copies of its statistics, so that the rows of a customer
+    with very many are dealt to as many tasks.
+    """
     rows = silver.where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
     x = F.col("amount").cast("double")
     stats = rows.groupBy("customer_id").agg(
-        F.avg(x).alias("mean_amount"), F.stddev_pop(x).alias("std_amount")
+        F.avg(x).alias("mean_amount"), F.stddev_pop(x).alias("std_amount"),
+        F.min(x).alias("_least"), F.max(x).alias("_most"),
     ).where(F.col("std_amount") > 0)
-    joined = rows.select("event_id", "batch_date", "customer_id", "amount").join(
-        stats, "customer_id"
-    )
+    limit = F.lit(threshold) * F.col("std_amount")
+    stats = stats.where(
+        (F.abs(F.col("_most") - F.col("mean_amount")) > limit)
+        | (F.abs(F.col("_least") - F.col("mean_amount")) > limit)
+    ).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64("event_id", "batch_date"), F.lit(spread)).cast("int")
+    joined = rows.select(
+        "event_id", "batch_date", "customer_id", "amount", part.alias("_part")
+    ).join(stats, ["customer_id", "_part"])
     dev = F.col("amount").cast("double") - F.col("mean_amount")
-    return joined.where(F.abs(dev) > F.lit(threshold) * F.col("std_amount")).select(
+    return joined.where(F.abs(dev) > limit).select(
         "event_id",
         "batch_date",
         "customer_id",
@@ -253,35 +265,35 @@ def scd2_history(silver: DataFrame) -> DataFrame:
 
     Rows are ordered per customer by time, event id and batch date, and a row
     opens a version when any attribute differs from the previous row's (NULL
-    equal to NULL).  The comparison runs per customer and day; the first row
-    of a day is compared with the last row of the customer's previous active
-    day, taken from a small per-day table.  Versions are then numbered over
+    equal to NULL).  The comparison runs per customer and hour; the first row
+    of an hour is compared with the last row of the customer's previous active
+    hour, taken from a small per-hour table.  Versions are then numbered over
     the change points only, so no task holds a whole customer's rows.
     """
     attrs = ("customer_name", "document_masked", "signup_text")
     key = F.struct("event_ts", "event_id", "batch_date")
     rows = silver.where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "customer_id", F.to_date("event_ts").alias("_day"), "event_ts", "event_id",
+        "customer_id", F.floor(epoch_seconds("event_ts") / 3600).alias("_hour"), "event_ts", "event_id",
         "batch_date", *attrs,
     )
-    day_last = rows.groupBy("customer_id", "_day").agg(
+    hour_last = rows.groupBy("customer_id", "_hour").agg(
         F.max_by(F.struct(*attrs), key).alias("_last")
     )
-    prev_day = day_last.select(
-        "customer_id", "_day",
-        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_prev"),
+    prev_hour = hour_last.select(
+        "customer_id", "_hour",
+        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_hour")).alias("_prev"),
     )
-    in_day = Window.partitionBy("customer_id", "_day").orderBy("event_ts", "event_id", "batch_date")
-    # event_id is never NULL, so a NULL lag marks the first row of the day.
-    first_in_day = F.lag("event_id").over(in_day).isNull()
+    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("event_ts", "event_id", "batch_date")
+    # event_id is never NULL, so a NULL lag marks the first row of the hour.
+    first_in_hour = F.lag("event_id").over(in_hour).isNull()
     changed = None
     for a in attrs:
-        prior_value = F.when(first_in_day, F.col(f"_prev.{a}")).otherwise(F.lag(a).over(in_day))
+        prior_value = F.when(first_in_hour, F.col(f"_prev.{a}")).otherwise(F.lag(a).over(in_hour))
         differs = ~F.col(a).eqNullSafe(prior_value)
         changed = differs if changed is None else changed | differs
-    opened = F.when(first_in_day & F.col("_prev").isNull(), F.lit(True)).otherwise(changed)
+    opened = F.when(first_in_hour & F.col("_prev").isNull(), F.lit(True)).otherwise(changed)
     starts = (
-        rows.join(prev_day, ["customer_id", "_day"])
+        rows.join(prev_hour, ["customer_id", "_hour"])
         .withColumn("_open", opened)
         .where(F.col("_open"))
     )
@@ -305,36 +317,35 @@ def pix_bursts(silver: DataFrame, gap_seconds: int = 600, min_transfers: int = 2
     time, span, transfers (repeats counting) and volume.  These show how often
     and how far customers come near the velocity limit.
 
-    Gaps are tested per customer and day; the first transfer of a day is
-    compared with the customer's previous active day, and a burst running
-    across midnight keeps the start carried from a small per-day table, so no
+    Gaps are tested per customer and hour; the first transfer of an hour is
+    compared with the customer's previous active hour, and a burst running
+    past an hour keeps the start carried from a small per-hour table, so no
     task holds a whole customer's transfers.
     """
-    sec = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                           F.col("event_ts"))
+    sec = epoch_seconds("event_ts")
     rows = silver.where(
         F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()
         & F.col("transaction_type").eqNullSafe(F.lit("pix"))
     ).select("customer_id", "event_ts", "event_id", "batch_date", "amount",
-             sec.alias("_sec"), F.to_date("event_ts").alias("_day"))
-    in_day = Window.partitionBy("customer_id", "_day").orderBy("_sec", "event_id", "batch_date")
-    days = Window.partitionBy("customer_id").orderBy("_day")
-    per_day = rows.groupBy("customer_id", "_day").agg(F.max("_sec").alias("_day_last"))
-    per_day = per_day.select("customer_id", "_day",
-                             F.lag("_day_last").over(days).alias("_prev_day_last"))
-    before = F.coalesce(F.lag("_sec").over(in_day), F.col("_prev_day_last"))
-    flagged = rows.join(per_day, ["customer_id", "_day"]).withColumn(
+             sec.alias("_sec"), F.floor(sec / 3600).alias("_hour"))
+    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("_sec", "event_id", "batch_date")
+    hours = Window.partitionBy("customer_id").orderBy("_hour")
+    per_hour = rows.groupBy("customer_id", "_hour").agg(F.max("_sec").alias("_hour_last"))
+    per_hour = per_hour.select("customer_id", "_hour",
+                               F.lag("_hour_last").over(hours).alias("_prev_hour_last"))
+    before = F.coalesce(F.lag("_sec").over(in_hour), F.col("_prev_hour_last"))
+    flagged = rows.join(per_hour, ["customer_id", "_hour"]).withColumn(
         "_start", F.when(before.isNull() | (F.col("_sec") - before > gap_seconds), F.col("_sec")))
-    # The latest burst start so far in the day; rows before the day's first
-    # start continue the burst carried from earlier days.
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_day_start", F.max("_start").over(so_far))
-    day_starts = flagged.groupBy("customer_id", "_day").agg(F.max("_start").alias("_last_start"))
-    carried = day_starts.select(
-        "customer_id", "_day",
-        F.max("_last_start").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
-    bursts = flagged.join(carried, ["customer_id", "_day"]).withColumn(
-        "_burst", F.coalesce("_day_start", "_carried"))
+    # The latest burst start so far in the hour; rows before the hour's first
+    # start continue the burst carried from earlier hours.
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_hour_start", F.max("_start").over(so_far))
+    hour_starts = flagged.groupBy("customer_id", "_hour").agg(F.max("_start").alias("_last_start"))
+    carried = hour_starts.select(
+        "customer_id", "_hour",
+        F.max("_last_start").over(hours.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    bursts = flagged.join(carried, ["customer_id", "_hour"]).withColumn(
+        "_burst", F.coalesce("_hour_start", "_carried"))
     out = bursts.groupBy("customer_id", "_burst").agg(
         F.min("event_ts").alias("burst_start"),
         F.max("event_ts").alias("burst_end"),

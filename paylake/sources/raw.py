@@ -26,9 +26,10 @@ def read_raw(
     The fixed nested schema avoids an inference pass over the input; pass
     ``schema=None`` to infer it instead.  The folder tree is listed once and
     the date filter prunes folders; a requested date without a folder fails
-    the read before any work is done.
+    the read before any work is done.  A line that is no valid event fails the
+    read as well, instead of becoming a row of NULLs.
     """
-    reader = spark.read
+    reader = spark.read.option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(root)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -135,9 +136,12 @@ def test_bucketed_equals_direct_full_history(spark, bucket_seconds):
     assert a == b, diff(a, b)
 
 
-def test_one_exchange_of_the_input(spark):
+def test_plan_has_no_python_and_no_sliding_frame(spark):
     plan = score_history(generated_rows(spark, n=200))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    # a frame that starts at a moving row keeps its rows on the heap
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", plan)
+    assert frames and {start for _, start in frames} == {"unboundedpreceding$()"}
 
 
 def test_rejects_private_column_names(spark):
