@@ -76,7 +76,7 @@ def assigned_spans(text: str, threshold: float = 0.4) -> list[tuple[int, int, st
     """(start, end, "literal") of the literals whose target names make them credentials.
 
     A name given the value of another name passes its own sensitivity back to it, through any
-    number of steps; the pairs are read from the last to the first, and once more for loops.
+    number of steps, loops included.
     """
     if "=" not in text and ":" not in text:
         return []
@@ -84,14 +84,20 @@ def assigned_spans(text: str, threshold: float = 0.4) -> list[tuple[int, int, st
     for m in _PAIR.finditer(text):
         kind = "text" if m["text"] is not None else "bare"
         pairs.append((m["name"], m[kind], m.start(kind), m.end(kind), kind))
-    known = {name for name, *_ in pairs}
-    reach: dict[str, float] = {}
-    for _ in range(2):
-        for name, value, _, _, kind in reversed(pairs):
-            own = max(reach.get(name, 0.0), name_score(name))
-            reach[name] = own
-            if kind == "bare" and value in known and _NAME.fullmatch(value):
-                reach[value] = max(reach.get(value, 0.0), own)
+    known = {name: name_score(name) for name, *_ in pairs}
+    sources: dict[str, list[str]] = {}
+    for name, value, _, _, kind in pairs:
+        if kind == "bare" and value in known and _NAME.fullmatch(value):
+            sources.setdefault(name, []).append(value)
+    reach = dict(known)
+    # the most sensitive names go first, so that no name is raised twice
+    for name in sorted(sources, key=known.__getitem__, reverse=True):
+        waiting = [name]
+        while waiting:
+            for source in sources.get(waiting.pop(), ()):
+                if reach[source] < known[name]:
+                    reach[source] = known[name]
+                    waiting.append(source)
     return [(start, end, "literal") for name, value, start, end, kind in pairs
             if not (kind == "bare" and value in known) and reach[name] * literal_score(value) >= threshold]
 
