@@ -7,7 +7,10 @@ equal anchors at equal places.  Neighbouring passages with one anchor form a str
 
 - A stretch whose anchor occurs nowhere else holds no repeated passage.
 - A stretch that occurs whole elsewhere holds repeated passages only.
-- The rest, where copies begin, end or differ, are looked up passage by passage.
+- The rest, where copies begin, end or differ, go to one task for each range of anchors.  There the
+  suffixes of the stretches are sorted, and passages that occur again stand side by side.
+- An anchor with more than ``CROWD`` different stretches, such as a very common line, would be too much
+  for one task.  Each slice sends hashes of its distinct passages instead, which spread over all tasks.
 
 Texts are bytes of UTF-8.  Null and empty texts have no bytes.  Texts shorter than a
 passage are never touched.  Repeated rows are copies of each other, and all of their
@@ -18,8 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -28,37 +30,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm import packed
-from paylake.llm.hashing import mixed, random_table, slices
+from paylake.llm.hashing import slices
+from paylake.llm.suffixes import Bytes, repeated_passages
 from paylake.session import work_folder
 
 LENGTH = 400
 PIECE = 144
-_ODD = 0x9E3779B97F4A7C15
+CROWD = 500
+SORTED_BYTES = 2_000_000
 #: What a slice learns about a stretch: unique, repeated, repeated but its passages are wanted elsewhere, or open.
 UNIQUE, REPEATED, SPOKEN, OPEN = range(4)
+#: Added to the last two where the anchor has a crowd of stretches.
+CROWDED = 4
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    inverse = pow(_ODD, -1, 1 << 64)
-    return tuple(np.multiply.accumulate(np.full(size, x, np.uint64)) for x in (_ODD, inverse))
-
-
-class Bytes:
-    """Hashes of any run of ``data`` from sums over its beginning."""
-
-    def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << max(len(data), 1).bit_length())
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(random_table(256, 8)[data] * up[: len(data)], out=self.sums[1:])
-
-    def runs(self, begin: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return mixed((self.sums[begin + length] - self.sums[begin]) * self.down[begin] + np.uint64(1) * np.asarray(
-            length).astype(np.uint64))
-
-
 @dataclass
 class Stretches:
     """Runs of passages with one anchor: first and last passage, and the hashes of the anchor and of all bytes."""
@@ -135,15 +121,20 @@ def _messages(row: dict, parts: int, hashes: np.ndarray, **columns: np.ndarray)
         ["slice", "part", "hashes", *columns])
 
 
+def _shares(values: np.ndarray, sizes: list[int]) -> pa.Array:
+    """Each row's share of one byte for each thing that it asked for."""
+    edge = np.cumsum([0, *sizes])
+    return pa.array([values[a:b].astype(np.uint8).tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)],
+                    pa.binary())
+
+
 def _replies(rows: pa.Table, values: np.ndarray) -> pa.Table:
     """Each slice's share of one byte for each hash that it sent."""
-    edge = np.cumsum([0, *(len(h) // 8 for h in rows["hashes"].to_pylist())])
     return pa.table({"slice": rows["slice"], "part": rows["part"],
-                     "reply": pa.array([values[a:b].astype(np.uint8).tobytes()
-                                        for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary())})
+                     "reply": _shares(values, [len(h) // 8 for h in rows["hashes"].to_pylist()])})
 
 
-def _judge_stretches(rows: pa.Table) -> pa.Table:
+def _judge_stretches(rows: pa.Table, crowd: int) -> pa.Table:
     anchor, whole = (packed.unpack(rows[c].to_pylist(), "<u8") for c in ("hashes", "whole"))
     times = packed.unpack(rows["times"].to_pylist(), "<i8")
     order = np.lexsort([whole, anchor])  # of equal pairs the first sent stays first
@@ -155,6 +146,8 @@ def _judge_stretches(rows: pa.Table) -> pa.Table:
     of_pair = np.bincount(pair, times[order])[pair] if len(order) else times
     told = np.where(of_anchor == 1, UNIQUE, np.where(of_pair == 1, OPEN, REPEATED))
     told[(told == REPEATED) & (of_anchor > of_pair) & new_pair] = SPOKEN
+    crowded = np.bincount(group, new_pair)[group] > crowd if len(order) else new_pair
+    told[crowded & (told >= SPOKEN)] += CROWDED
     values = np.empty(len(order), np.uint8)
     values[order] = told
     return _replies(rows, values)
@@ -167,18 +160,40 @@ def _judge_passages(rows: pa.Table) -> pa.Table:
     return _replies(rows, np.bincount(at, times)[at] > 1 if len(at) else at)
 
 
-def _reply(row: dict, name: str) -> np.ndarray:
-    return packed.unpack([a["reply"] for a in sorted(row[name], key=lambda a: a["part"])], np.uint8)
+def _sort_stretches(rows: pa.Table, length: int) -> pa.Array:
+    """For each passage of the stretches that each row sent: does it occur again in a stretch with its anchor?"""
+    data = packed.unpack(rows["strings"].to_pylist(), np.uint8)
+    anchor, size = packed.unpack(rows["anchors"].to_pylist(), "<u8"), packed.unpack(rows["lengths"].to_pylist(), "<i8")
+    begin = np.cumsum(size) - size
+    repeated = np.zeros(len(data), bool)
+    order = np.argsort(anchor, kind="stable")
+    # stretches with one anchor stay together
+    _, first, group = np.unique(anchor[order], return_index=True, return_inverse=True)
+    batch = (np.cumsum(size[order])[first] // SORTED_BYTES)[group] if len(order) else order
+    for together in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
+        at = _spread(begin[together], begin[together] + size[together] - 1)
+        repeated[at] = repeated_passages(data[at], np.concatenate([[0], np.cumsum(size[together])]), length)
+    passages = size - length + 1
+    edge = np.concatenate([[0], np.cumsum(passages)])
+    sent = np.cumsum([0, *(len(a) // 8 for a in rows["anchors"].to_pylist())])
+    return _shares(repeated[_spread(begin, begin + passages - 1)], np.diff(edge[sent]).tolist())
+
+
+def _reply(row: dict, name: str, column: str = "reply") -> np.ndarray:
+    return packed.unpack([a[column] for a in sorted(row[name], key=lambda a: a["part"])], np.uint8)
 
 
 def _by_slice(replies: DataFrame, name: str) -> DataFrame:
-    return replies.groupBy("slice").agg(F.collect_list(F.struct("part", "reply")).alias(name))
+    columns = [c for c in replies.columns if c != "slice"]
+    return replies.groupBy("slice").agg(F.collect_list(F.struct(*columns)).alias(name))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, with_text: bool = False,
+                   crowd: int = CROWD) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): bytes, bytes removed, removed runs and a digest of the rest.
 
     ``with_text`` adds the rest itself as column kept (binary, since a cut may fall inside a character).
+    ``crowd`` is the number of different stretches with one anchor up to which they are sorted; it never changes the result.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "repeats")
@@ -201,32 +216,51 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, wi
             one, times, _ = _pairs(found)
             yield _messages(row, parts, found.anchor[one], whole=found.whole[one], times=times)
 
+    def judge_stretches(rows: pa.Table) -> pa.Table:
+        return _judge_stretches(rows, crowd)
+
     def passages(row: dict, known: Bytes, data: np.ndarray, offsets: np.ndarray):
-        """Passages surely repeated, passages to look up, and one copy of those that others may look for."""
+        """Passages surely repeated, those to look up, one copy of those that others may look for, and stretches to sort."""
         found = stretches(data, offsets, known, length, piece)
         one, _, number = _pairs(found)
         told = _reply(row, "stretches")
-        sure = (told == REPEATED) | (told == SPOKEN)
+        sure = np.isin(told, (REPEATED, SPOKEN, SPOKEN + CROWDED))
         spread = lambda chosen: _spread(found.first[chosen], found.last[chosen])
-        return spread(sure[number]), spread(told[number] == OPEN), spread(one[told == SPOKEN])
+        sort = one[(told == OPEN) | (told == SPOKEN)]
+        return (spread(sure[number]), spread(told[number] == OPEN + CROWDED), spread(one[told == SPOKEN + CROWDED]),
+                Stretches(*(getattr(found, f.name)[sort] for f in fields(found))))
 
     def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows_of(batches):
             data, offsets = _texts(row)
             known = Bytes(data)
-            _, unsettled, spoken = passages(row, known, data, offsets)
+            _, unsettled, spoken, sort = passages(row, known, data, offsets)
             hashes, times = np.unique(known.runs(np.append(unsettled, spoken), length), return_counts=True)
-            yield _messages(row, parts, hashes, times=times)
+            sent = _messages(row, parts, hashes, times=times)
+            bounds = packed.cuts(sort.anchor, parts)
+            stop = sort.last + length
+            strings = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            for name, values in {
+                "anchors": [sort.anchor[p].tobytes() for p in strings],
+                "lengths": [(stop[p] - sort.first[p]).tobytes() for p in strings],
+                "strings": [data[_spread(sort.first[p], stop[p] - 1)].tobytes() for p in strings],
+            }.items():
+                sent = sent.append_column(name, pa.array(values, pa.binary()))
+            yield sent
+
+    def judge_passages(rows: pa.Table) -> pa.Table:
+        return _judge_passages(rows).append_column("sorted", _sort_stretches(rows, length))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows_of(batches):
             data, offsets = _texts(row)
             known = Bytes(data)
-            sure, unsettled, spoken = passages(row, known, data, offsets)
+            sure, unsettled, spoken, sort = passages(row, known, data, offsets)
             _, at = np.unique(known.runs(np.append(unsettled, spoken), length), return_inverse=True)
             repeated = _reply(row, "passages")[at[: len(unsettled)]] > 0
+            ordered = _spread(sort.first, sort.last)[_reply(row, "passages", "sorted") > 0]
             change = np.zeros(len(data) + 1, np.int32)
-            for start in (sure, unsettled[repeated]):
+            for start in (sure, unsettled[repeated], ordered):
                 change[start] += 1
                 change[start + length] -= 1
             gone = np.cumsum(change[:-1]) > 0
@@ -250,9 +284,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, wi
     reply = "slice long, part int, reply binary"
     sent = "slice long, part int, hashes binary, times binary"
     (work.select("slice", "sizes", "data").mapInArrow(send_stretches, sent.replace("times", "whole binary, times"))
-     .groupBy("part").applyInArrow(_judge_stretches, reply).write.parquet(f"{folder}/stretches"))
+     .groupBy("part").applyInArrow(judge_stretches, reply).write.parquet(f"{folder}/stretches"))
     told = work.join(_by_slice(spark.read.parquet(f"{folder}/stretches"), "stretches"), "slice")
-    (told.select("slice", "sizes", "data", "stretches").mapInArrow(send_passages, sent)
-     .groupBy("part").applyInArrow(_judge_passages, reply).write.parquet(f"{folder}/passages"))
+    (told.select("slice", "sizes", "data", "stretches")
+     .mapInArrow(send_passages, sent + ", anchors binary, lengths binary, strings binary")
+     .groupBy("part").applyInArrow(judge_passages, reply + ", sorted binary").write.parquet(f"{folder}/passages"))
     told = told.join(_by_slice(spark.read.parquet(f"{folder}/passages"), "passages"), "slice")
     return told.mapInArrow(remove, SCHEMA + ", kept binary" if with_text else SCHEMA)
