@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm import packed
-from paylake.llm.hashing import slices
+from paylake.llm.hashing import mixed, slices
 from paylake.llm.suffixes import Bytes, repeated_passages
 from paylake.session import work_folder
 
@@ -79,7 +79,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, known: Bytes, length: int,
     before = np.concatenate([[False], valid[:-1]])
     first = np.flatnonzero(valid & (changed | ~before))
     last = np.flatnonzero(valid & np.concatenate([changed[1:] | ~valid[1:], [True]]))
-    anchor = pieces[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    # anchors are the lowest hashes around, so they are mixed again to fill all hash ranges alike
+    anchor = mixed(pieces[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)])
     return Stretches(first, last, anchor, known.runs(first, last - first + length))
 
 
