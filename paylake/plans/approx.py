@@ -1,8 +1,9 @@
 """Approximate and sampled reports for very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``): each group keeps a
-sketch of fixed size, merged across partitions, however many rows it has.
+Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
+Greenwald-Khanna summaries (``percentile_approx``) and heavy customers use a
+frequent-items sketch (``approx_top_k``): each group keeps a sketch of fixed
+size, merged across partitions, however many rows it has.
 """
 
 from __future__ import annotations
@@ -53,20 +54,24 @@ def approx_quartiles_by_type(silver: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def heavy_customers(raw: DataFrame, share: float = 0.0075) -> DataFrame:
-    """Customers holding more than ``share`` of the rows with a customer id.
+def heavy_customers(raw: DataFrame, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Customers holding more than about ``share`` of the rows with a customer id.
 
-    Counting runs as a grouped aggregate with map-side partial counts, so each
-    task holds one counter per customer it has seen and a customer with many
-    rows costs one counter.  The threshold sits between the 0.5% that must not
-    be reported and the 1% that must, so the exact counts always decide.
+    Each task counts in a frequent-items sketch of at most ``tracked`` customers, however many
+    there are, and the sketches are merged.  An estimate is off by no more than about
+    2.7 / ``tracked`` of all rows; with up to ``tracked`` customers it is exact.
     """
     rows = raw.select(F.col("customer.customer_id").alias("customer_id")).where(
         F.col("customer_id").isNotNull()
     )
-    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions_est"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("transactions_est") > total * F.lit(share))
+    reported = min(tracked, int(2 / share) + 1)
+    found = rows.agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(customer_id, {reported}, {tracked})").alias("_top"),
+    )
+    return found.select("_total", F.inline("_top")).where(
+        F.col("count") > F.col("_total") * F.lit(share)
+    ).select(F.col("item").alias("customer_id"), F.col("count").alias("transactions_est"))
 
 
 def approx_distinct_ips_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake import jobs
+from paylake.plans.approx import heavy_customers
 
 
 def duck(folder: str, sql: str):
@@ -79,6 +80,18 @@ def test_heavy_customers_bounds(spark, tables_mid):
         assert abs(est - counts[cid]) <= 0.001 * total
 
 
+def test_heavy_customers_with_a_small_sketch(spark):
+    """Far more customers than the sketch tracks: counts stay within its error."""
+    rows = 60_000
+    ident = F.when(F.col("id") % 20 == 0, "heavy").when(F.col("id") % 101 == 1, F.lit(None)).otherwise(
+        F.concat(F.lit("C"), (F.col("id") % 17_011).cast("string")))
+    raw = spark.range(0, rows, 1, 6).select(F.struct(ident.alias("customer_id")).alias("customer"))
+    got = {r.customer_id: r.transactions_est for r in heavy_customers(raw, tracked=1000).collect()}
+    assert list(got) == ["heavy"]
+    assert abs(got["heavy"] - rows // 20) <= 2.7 / 1000 * rows
+    assert heavy_customers(raw.where("false")).count() == 0
+
+
 def test_sample_bounds_and_repeatability(spark, tables_mid):
     a = jobs.sample_transactions_by_day(spark, tables_mid, 0.05, 11)
     b = jobs.sample_transactions_by_day(spark, tables_mid, 0.05, 11)
