@@ -107,7 +107,8 @@ def secret_spans(text: str | None, threshold: float = 0.4) -> tuple[list, list]:
     if not text:
         return [], []
     base = base_spans(text)
-    more = [s for s in assigned_spans(text, threshold) if not any(b[0] < s[1] and s[0] < b[1] for b in base)]
+    # a literal that a pattern covers in part only stays, since its rest is secret too
+    more = [s for s in assigned_spans(text, threshold) if not any(b[0] <= s[0] and s[1] <= b[1] for b in base)]
     return base, sorted(base + more, key=lambda s: (s[0], (*BASE_KINDS, "literal").index(s[2])))
 
 
