@@ -31,7 +31,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: An assignment: a name, perhaps quoted, an operator, and a quoted literal or a bare word.
 _PAIR = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,127})["']?[\x20\t]{0,8}(?:=>|:=|[:=])[\x20\t]{0,8}"""
-    r"""(?:(?P<quote>["'])(?P<text>[^"'\n]{1,4096})(?P=quote)|(?P<bare>[^\s"'`,;(){}\[\]<>]{1,4096}))""", re.A)
+    r"""(?:(?P<quote>["'])(?P<text>[^"'\n]++)(?P=quote)|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""", re.A)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.A)
 
