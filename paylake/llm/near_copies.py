@@ -3,13 +3,13 @@
 All texts start in one node.  Each run splits a node on a shingle that its members
 sample with a common hash, so that texts sharing it stay together; likely partners
 share it with a probability equal to their similarity.  Nodes of few texts are compared
-pair by pair.  Larger ones are split again, each text following two sampled shingles.
-Several runs with other hashes give the recall wanted.
+pair by pair.  Larger ones are split again, on further shingles that belong to the run.
+The number of runs follows from the recall wanted of a whole path.
 
-A node that stays large to the end holds many copies of one text.  There each text is
-compared with the node's first text and with one that changes from run to run, never
-with all others.  Every comparison made is decided on the whole shingle sets, and links
-join texts into classes, so that copies of copies meet in one class.
+Texts that a large node still holds together at the end form a crowd, as do crowds with
+a text in common.  In a crowd each text is compared with all others, block by block, and
+only the number of links and the classes leave a block.  Every comparison is decided on the
+whole shingle sets, and links join texts into classes, so that copies of copies meet in one class.
 
 Texts with the same words in lower case are copies and are joined as one.  Texts of one
 to four words have one shingle, all their words.  Null and empty texts have none: each
@@ -36,12 +36,14 @@ SIMILARITY = 0.8
 RECALL = 0.999
 SMALL = 8
 DEPTH = 3
-SAMPLES = 24
+#: Texts of a crowd that are compared with as many others in one task.
+BLOCK = 1024
+_COLUMNS = 2048
 
 
-def runs_for(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Runs after which a pair at the least similarity shared a node of the first split with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+def runs_for(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the least similarity shared a path of ``depth`` splits with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 
 
 def shingles(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -112,48 +114,118 @@ def _jaccard(left: Column, right: Column) -> Column:
     return index(left, right)
 
 
-def least_agreement(similarity: float = SIMILARITY, missed: float = 0.002) -> int:
-    """Sampled shingles of ``SAMPLES`` that all but a share ``missed`` of the pairs at the least similarity agree in."""
+def least_agreement(count: int, similarity: float, missed: float) -> int:
+    """Sampled shingles of ``count`` that all but a share ``missed`` of the pairs at the least similarity agree in."""
     below, agree = 0.0, 0
     while True:
-        below += math.comb(SAMPLES, agree) * similarity**agree * (1 - similarity) ** (SAMPLES - agree)
+        below += math.comb(count, agree) * similarity**agree * (1 - similarity) ** (count - agree)
         if below > missed:
             return agree
         agree += 1
 
 
-def candidate_links(texts: DataFrame, runs: int, similarity: float = SIMILARITY, small: int = SMALL,
-                    depth: int = DEPTH) -> DataFrame:
-    """(a, b) with a < b: pairs of ``texts`` (doc_id, sampled) that the paths bring together.
+def split(texts: DataFrame, runs: int, folder: str, small: int = SMALL, depth: int = DEPTH) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) with a < b from the small nodes of ``texts`` (doc_id, sampled), and (doc_id, crowd) of the large ones.
 
-    Pairs whose sampled shingles agree too rarely for the similarity are left out.
+    The nodes of each split are written to ``folder``.
     """
-    node = texts.select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.xxhash64(run, F.get("sampled", run)))).alias("path"))
+    spark = texts.sparkSession
+    node = texts.select("doc_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.xxhash64(run, F.get("sampled", run * depth)))).alias("run", "path"))
     links = None
     for level in range(1, depth + 1):
-        sizes = node.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("first"),
-            F.min_by("doc_id", F.xxhash64("doc_id", "path")).alias("other")).where("size > 1")
-        node = node.join(sizes, "path")
+        sizes = node.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
+        node.join(sizes, "path").write.parquet(f"{folder}/nodes-{level}")
+        node = spark.read.parquet(f"{folder}/nodes-{level}")
         few = node.where(F.col("size") <= small).select("path", "doc_id")
         pairs = few.select("path", F.col("doc_id").alias("a")).join(
             few.select("path", F.col("doc_id").alias("b")), "path").where("a < b").select("a", "b")
         links = pairs if links is None else links.union(pairs)
         node = node.where(F.col("size") > small)
-        if level == depth:
-            star = node.select("doc_id", F.explode(F.array("first", "other")).alias("other")).where("doc_id <> other")
-            links = links.union(star.select(F.least("doc_id", "other"), F.greatest("doc_id", "other")))
-        else:
-            steps = F.array(*(F.lit(runs + 2 * (level - 1) + k) for k in range(2)))
-            node = node.select("doc_id", "path").join(texts.select("doc_id", "sampled"), "doc_id").select(
-                "doc_id", F.explode(F.transform(steps, lambda step: F.xxhash64("path", step, F.get("sampled", step)))
-                                    ).alias("path"))
+        if level < depth:
+            node = node.select("doc_id", "run", "path").join(texts.select("doc_id", "sampled"), "doc_id").select(
+                "doc_id", "run", F.xxhash64("path", F.get("sampled", F.col("run") * depth + level)).alias("path"))
+    crowds = components(node.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), f"{folder}/crowds")
+    return links.distinct(), crowds.withColumnRenamed("class_id", "crowd")
+
+
+def likely_links(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """The ``pairs`` that agree in ``least`` sampled shingles or more and are not of one crowd; ``texts`` has both."""
     agree = F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
-    return (links.distinct()
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("sampled").alias("left")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("sampled").alias("right")), "b")
-            .where(agree >= least_agreement(similarity)).select("a", "b"))
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("sampled").alias("left"), F.col("crowd").alias("own")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("sampled").alias("right"), F.col("crowd").alias("other")), "b")
+            .where((agree >= least) & F.coalesce(F.col("own") != F.col("other"), F.lit(True))).select("a", "b"))
+
+
+def _incidence(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, shingle) of the different shingles of each text."""
+    rows, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for part in slices(texts):
+        found, offsets = shingles(part)
+        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+            values.append(distinct(found[a:b]))
+            rows.append(np.full(len(values[-1]), part.first + i))
+    return np.concatenate(rows), np.concatenate(values)
+
+
+def similar(left: pa.ChunkedArray, right: pa.ChunkedArray, similarity: float) -> np.ndarray:
+    """Whether each text of ``left`` and each of ``right`` have a Jaccard index of ``similarity`` or more."""
+    sides = [_incidence(left), _incidence(right)]
+    size = [np.bincount(rows, minlength=len(texts)) for (rows, _), texts in zip(sides, (left, right), strict=True)]
+    known = np.intersect1d(distinct(sides[0][1]), distinct(sides[1][1]), assume_unique=True)
+    entries = []
+    for rows, values in sides:
+        order = np.argsort(values, kind="stable")
+        rows, values = rows[order], values[order]
+        column = np.searchsorted(known, values)
+        held = column < len(known)
+        held[held] = known[column[held]] == values[held]
+        entries.append((rows[held], column[held]))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(known), _COLUMNS):
+        tables = []
+        for (rows, column), texts in zip(entries, (left, right), strict=True):
+            a, b = np.searchsorted(column, [first, first + _COLUMNS])
+            table = np.zeros((len(texts), min(_COLUMNS, len(known) - first)), np.float32)
+            table[rows[a:b], column[a:b] - first] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    both = size[0][:, None] + size[1][None, :] - shared.astype(np.float64)
+    return shared / np.maximum(both, 1) >= similarity
+
+
+def crowd_links(crowds: DataFrame, text: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, n_links, top): links of each text to a block of its crowd, and the least id they lead to there."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        late = block["late"].to_numpy()
+        sides = [block.filter(pa.array(~late)), block.filter(pa.array(late))]
+        alone = block["i"][0] == block["j"][0]
+        if alone:
+            sides[1] = sides[0]
+        linked = similar(sides[0]["text"], sides[1]["text"], similarity)
+        if alone:
+            np.fill_diagonal(linked, False)
+        ids = [side["doc_id"].to_numpy() for side in sides]
+        top, before = [x.copy() for x in ids], None
+        none = np.iinfo(np.int64).max
+        while before is None or any((x != y).any() for x, y in zip(top, before, strict=True)):
+            before = [x.copy() for x in top]
+            top[0] = np.minimum(top[0], np.where(linked, top[1][None, :], none).min(axis=1, initial=none))
+            top[1] = top[0] if alone else np.minimum(top[1], np.where(linked, top[0][:, None], none).min(axis=0, initial=none))
+        count = [linked.sum(axis=1), linked.sum(axis=0)]
+        ids, top, count = (x[0] if alone else np.concatenate(x) for x in (ids, top, count))
+        held = count > 0
+        return pa.table({"doc_id": ids[held], "n_links": count[held].astype(np.int64), "top": top[held]})
+
+    blocks = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (crowds.join(blocks, "crowd").withColumn("own", own)
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", "crowd", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"),
+                    (F.col("own") > F.col("with")).alias("late"))
+            .join(text, "doc_id").groupBy("crowd", "i", "j")
+            .applyInArrow(compare, "doc_id long, n_links long, top long"))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -192,16 +264,21 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "near-copies")
-    runs = runs_for(similarity, recall)
-    sketch(docs, SAMPLES).write.parquet(f"{folder}/sketch")
+    # half of the pairs that may be missed are left to the paths, half to the comparison of samples
+    missed = (1 - recall) / 2
+    runs = runs_for(similarity, 1 - missed)
+    sketch(docs, runs * DEPTH).write.parquet(f"{folder}/sketch")
     sketches = spark.read.parquet(f"{folder}/sketch")
     sketches.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.min("sampled").alias("sampled")).groupBy(
         "doc_id").agg(F.min("sampled").alias("sampled")).write.parquet(f"{folder}/distinct")
-    candidate_links(spark.read.parquet(f"{folder}/distinct"), runs, similarity).write.parquet(f"{folder}/candidates")
+    texts = spark.read.parquet(f"{folder}/distinct")
+    pairs, crowds = split(texts, runs, folder)
+    likely_links(pairs, texts.join(crowds, "doc_id", "left"), least_agreement(runs * DEPTH, similarity, missed)).write.parquet(
+        f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
 
     # the texts of candidates are set aside first, so that the joins below do not move all others
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("doc_id")).distinct()
     # (their number grows with the corpus, so they are never broadcast)
     (docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id")
      .groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
@@ -212,10 +289,13 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     (compared.select("a", "b", _jaccard(F.col("left"), F.col("right")).alias("similarity"))
      .where(F.col("similarity") >= similarity).write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
+    crowd_links(crowds, text, similarity).write.parquet(f"{folder}/crowd-links")
+    inside = spark.read.parquet(f"{folder}/crowd-links")
 
-    classes = components(links, folder)
-    linked = (links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id")
-              .agg(F.count("*").alias("n_links")).join(classes, "doc_id"))
+    classes = components(links.select("a", "b").union(inside.select("doc_id", "top")), folder)
+    linked = (links.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(1).cast("long").alias("n_links"))
+              .union(inside.select("doc_id", "n_links")).groupBy("doc_id")
+              .agg(F.sum("n_links").alias("n_links")).join(classes, "doc_id"))
     by_copy = (sketches.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("n"))
                .join(linked.withColumnRenamed("doc_id", "first"), "first", "left"))
     known = sketches.select("doc_id", "copy").join(by_copy, "copy").groupBy("doc_id").agg(
