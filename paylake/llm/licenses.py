@@ -11,6 +11,7 @@ is returned.  Repeated rows are scanned alike.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -99,7 +100,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
         known = next(slices(pa.array([notices[n] for n in names], pa.string())))
         hashes = known.words(lower=True)
         phrases = [hashes[a:b] for a, b in zip(known.word_offsets[:-1], known.word_offsets[1:], strict=True)]
-        index = PhraseIndex(phrases, [int((1 - min_coverage) * len(p)) for p in phrases])
+        least = [math.ceil(min_coverage * len(p) - 1e-9) for p in phrases]
+        slacks = [len(p) // 4 + 1 for p in phrases]
+        # a place may lack words of the notice and have as many others between them as the slack allows
+        index = PhraseIndex(phrases, [len(p) - n + slack for p, n, slack in zip(phrases, least, slacks, strict=True)])
+        own = [set(p.tolist()) for p in phrases]
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             for texts in slices(batch["text"]):
@@ -107,11 +112,14 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 for notice, begin in zip(*(x.tolist() for x in index.places(texts, words)), strict=True):
                     size = len(phrases[notice])
-                    slack = size // 4 + 1
+                    slack = slacks[notice]
                     for at in {int(texts.text_of_word[min(max(begin + k, 0), len(words) - 1)]) for k in (0, size // 2)}:
                         first = max(begin - slack, int(texts.word_offsets[at]))
                         last = min(begin + size + slack, int(texts.word_offsets[at + 1]))
-                        pairs = align(phrases[notice].tolist(), words[first:last].tolist())
+                        near = words[first:last].tolist()
+                        if sum(word in own[notice] for word in near) < least[notice]:
+                            continue
+                        pairs = align(phrases[notice].tolist(), near)
                         coverage = len(pairs) / size
                         if coverage >= min_coverage:
                             place = first + pairs[0][1] - int(texts.word_offsets[at])
