@@ -14,10 +14,13 @@ from paylake.llm import (
     hosts,
     importance,
     licenses,
+    merkle,
     near_copies,
     packing,
     repeats,
     secrets,
+    simhashes,
+    vector_codes,
 )
 
 URL_RULES = (
@@ -105,3 +108,28 @@ def language_scored(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the passages of 400 bytes removed that occur more than once."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codebook entries, with the distance that this loses."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the component of documents with fingerprints like it."""
+    return simhashes.near_duplicates(table(spark, folder, "documents"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a manifest of the table, and whether its proof still holds for the row at hand.
+
+    To show that a proof finds a changed row, one row in seven is checked with its ``n_chars`` raised by one.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, folder, "documents")
+    changed = merkle.leaf_of(*[F.col(f) + 1 if f == "n_chars" else F.col(f) for f in fields])
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    proven = merkle.manifest(docs, fields, "doc_id", "lang", {"changed": F.when(picked, changed)})
+    root = merkle.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                         root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
