@@ -5,7 +5,7 @@ their key, form a binary hash tree; the roots of these trees, in the order of th
 last one.  A row's proof lists the siblings on its way to the root, so that anyone can check a row
 without the table.
 
-Trees are hashed in blocks of 1,024 nodes, one layer of blocks after the other, so that no task
+Trees are hashed in blocks of 32 nodes, one layer of blocks after the other, so that no task
 holds more than a block however large a group is.  The top of each block then points to the top of
 the block above it, with the siblings passed on that way.  Joining this table with itself doubles
 the distance of every pointer and appends the siblings, until all tops reach the root.  Each leaf
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paylake.session import work_folder
 
 #: Levels of a tree that are hashed at once, in blocks of 2 to this power.
-LEVELS = 10
+LEVELS = 5
 
 
 def digest(*texts: Column) -> Column:
