@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding the input tables
 (``raw_transactions.parquet``, ``customer_master.parquet``,
-``product_sales.parquet``) and returns its result as a DataFrame.  Jobs that
+``product_sales.parquet``, ``fraud_cases.parquet``) and returns its result as a DataFrame.  Jobs that
 write tables put them in a new folder below the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster is shared storage, and return
 the written table read back.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paylake.operators import quality
 from paylake.operators import risk
 from paylake.operators.risk import rule_hits, score_history
-from paylake.plans import approx, customers, gold, loads, models, reports
+from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, gold, loads, models, reports
 from paylake.plans.bronze import bronze
 from paylake.plans.silver import refine, typed
 from paylake.schemas import RAW
@@ -44,6 +44,10 @@ def sales_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/product_sales.parquet")
 
 
+def cases_table(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(f"{tables.rstrip('/')}/fraud_cases.parquet")
+
+
 def bronze_rows(spark: SparkSession, tables: str) -> DataFrame:
     return bronze(raw_table(spark, tables))
 
@@ -91,6 +95,17 @@ def customer_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_risk_profile(rule_hits(score_history(typed_rows(spark, tables))))
 
 
+def fraud_rule_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """How many alerts of each rule were real fraud, and how much fraud each caught, by month."""
+    hits = rule_hits(score_history(typed_rows(spark, tables)))
+    return fraud_outcomes.rule_outcomes(hits, cases_table(spark, tables))
+
+
+def backtest_risk_limits(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts raised and confirmed frauds caught over the whole history under other rule limits."""
+    return fraud_outcomes.backtest_limits(score_history(typed_rows(spark, tables)), cases_table(spark, tables))
+
+
 def score_full_history(spark: SparkSession, tables: str) -> DataFrame:
     return risk.score_full_history(typed_rows(spark, tables)).select(
         "event_id", PARTITION, "customer_id", "event_ts", "amount", "prior_avg_amount",
@@ -343,6 +358,11 @@ def first_seen_device_rows(spark: SparkSession, tables: str) -> DataFrame:
     return customers.first_seen_devices(typed_rows(spark, tables))
 
 
+def device_change_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions from another operating system than the one mostly used in the 30 days before."""
+    return device_changes.device_changes(typed_rows(spark, tables))
+
+
 def attach_customer_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return customers.attach_customers(raw_table(spark, tables), customer_table(spark, tables))
 
@@ -371,6 +391,10 @@ def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return customers.retention(typed_rows(spark, tables), customer_table(spark, tables))
 
 
+def monthly_churn(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.monthly_churn(typed_rows(spark, tables))
+
+
 def masked_customer_directory(spark: SparkSession, tables: str) -> DataFrame:
     return _written(spark, customers.masked_directory(customer_table(spark, tables)), "directory")
 
@@ -391,6 +415,11 @@ def late_arrivals_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     return quality.late_arrivals(raw_table(spark, tables))
 
 
+def profile_batch_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Per delivery and raw field: how well it is filled, and how many values are new."""
+    return batch_profile.profile_fields(raw_table(spark, tables))
+
+
 def validate_customer_master(spark: SparkSession, tables: str) -> DataFrame:
     return _written(spark, quality.validate_register(customer_table(spark, tables)), "issues")
 

@@ -357,3 +357,30 @@ def pix_bursts(silver: DataFrame, gap_seconds: int = 600, min_transfers: int = 2
         F.timestamp_diff("SECOND", F.col("burst_start"), F.col("burst_end")).alias("span_seconds"),
         "transfers", "volume",
     )
+
+
+def monthly_churn(silver: DataFrame) -> DataFrame:
+    """Per calendar month: customers active, new, retained, returned and lost, and the churn rate.
+
+    A customer is active in a month with one of its transactions, by event time.  Months without any
+    customer have their row too.  Lost are those of the month before who are not active now.
+    """
+    month = F.trunc("event_ts", "month")
+    active = silver.where("customer_id is not null and event_ts is not null").select("customer_id", month.alias("month")).distinct()
+    order = Window.partitionBy("customer_id").orderBy("month")
+    months = active.withColumns({"before": F.lag("month").over(order), "after": F.lead("month").over(order)})
+    follows = F.add_months("before", 1) == F.col("month")
+    counts = months.groupBy("month").agg(
+        F.count("*").alias("active_customers"), F.count_if(F.col("before").isNull()).alias("new_customers"),
+        F.count_if(follows).alias("retained_customers"), F.count_if(~follows).alias("returned_customers"),
+        # those not active in the next month are lost there
+        F.count_if(F.coalesce(F.col("after") > F.add_months("month", 1), F.lit(True))).alias("leaving"))
+    calendar = counts.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    names = ["active_customers", "new_customers", "retained_customers", "returned_customers"]
+    whole = calendar.join(counts, "month", "left").fillna(0)
+    previous = Window.orderBy("month")  # one row for each month
+    lost, base = F.lag("leaving", 1, 0).over(previous), F.lag("active_customers").over(previous)
+    return whole.select("month", *names, lost.alias("lost_customers"), base.alias("base")).select(
+        F.date_format("month", "yyyy-MM").alias("month"), *names, "lost_customers",
+        F.when(F.col("base") > 0, F.col("lost_customers").cast("double") / F.col("base")).alias("churn_rate"))

@@ -3,6 +3,7 @@
 Table layout below a lake root::
 
     <lake>/bronze/batch_date=.../       flat text rows
+    <lake>/quarantine/batch_date=.../   lines that hold no event, as they came
     <lake>/silver/batch_date=.../       typed and scored rows
     <lake>/gold/<version>/{dim_date,dim_status,dim_users,fact_transactions}/
     <lake>/gold/_current/               the versions completed; the newest counts
@@ -19,9 +20,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators.risk import DEFAULT_RULES, RiskRules, rule_hits, score_history
@@ -36,11 +38,12 @@ from paylake.plans.gold import (
 )
 from paylake.plans.silver import refine, typed
 from paylake.schemas import SILVER_COLUMNS
-from paylake.sources.raw import read_raw
+from paylake.sources.raw import read_lines, read_raw
 from paylake.sources.tables import (
     PARTITION,
     append_batches,
     as_date,
+    folder_names,
     listed_dates,
     materialize,
     read_batches,
@@ -54,6 +57,7 @@ def lake_paths(lake: str) -> dict[str, str]:
     lake = lake.rstrip("/")
     return {
         "bronze": f"{lake}/bronze",
+        "quarantine": f"{lake}/quarantine",
         "silver": f"{lake}/silver",
         "gold": f"{lake}/gold",
         "progress": f"{lake}/_progress",
@@ -61,20 +65,48 @@ def lake_paths(lake: str) -> dict[str, str]:
 
 
 def raw_dates(spark: SparkSession, raw_root: str) -> list[dt.date]:
-    """The batch dates that have a raw folder, from the file listing alone."""
-    return sorted(listed_dates(read_raw(spark, raw_root)))
+    """The batch dates that have a raw folder."""
+    return sorted(listed_dates(spark, raw_root))
 
 
 def ingest_bronze(spark: SparkSession, raw_root: str, bronze_path: str,
-                  dates: Iterable) -> list[dt.date]:
+                  dates: Iterable, quarantine_path: str | None = None) -> list[dt.date]:
     """Flattens the raw folders of ``dates`` into bronze, replacing those dates.
 
     A missing folder fails before anything is written; a folder with no rows
-    empties its date.
+    empties its date.  A line that holds no event fails the load or, with a
+    ``quarantine_path``, goes there unchanged.
     """
     dates = sorted({as_date(d) for d in dates})
-    raw = read_raw(spark, raw_root, dates)
-    return replace_partitions(bronze(raw), bronze_path, dates)
+    if quarantine_path is None:
+        return replace_partitions(bronze(read_raw(spark, raw_root, dates)), bronze_path, dates)
+    lines = read_lines(spark, raw_root, dates)
+    seen = Observation(f"broken_{uuid.uuid4().hex[:8]}")
+    watched = lines.observe(seen, F.collect_set(F.when(F.col("event").isNull(), F.col(PARTITION))).alias("dates"))
+    filled = replace_partitions(bronze(watched.where("event is not null").select("event.*", PARTITION)), bronze_path, dates)
+    # most dates have no broken line, so only those that do are read again
+    broken = {as_date(d) for d in seen.get["dates"]}
+    cleared = listed_dates(spark, quarantine_path) & set(dates)
+    if broken | cleared:
+        aside = lines.where(F.col("event").isNull() & F.col(PARTITION).isin([F.lit(d) for d in broken]))
+        replace_partitions(aside.select("line", PARTITION), quarantine_path, broken | cleared)
+    return filled
+
+
+def line_counts(spark: SparkSession, raw_root: str, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """For each raw folder: its lines, and how many are in bronze and in quarantine.
+
+    Each of the three is counted where it is stored, so a lost or doubled line shows.
+    """
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col(PARTITION).cast("date").alias(PARTITION), F.lit(name).alias("place"))
+
+    places = [counted(spark.read.text(raw_root), "raw_lines"), counted(spark.read.parquet(bronze_path), "bronze_rows")]
+    if listed_dates(spark, quarantine_path):
+        places.append(counted(spark.read.schema(f"line string, {PARTITION} date").parquet(quarantine_path), "broken_lines"))
+    names = ["raw_lines", "bronze_rows", "broken_lines"]
+    return reduce(DataFrame.union, places).groupBy(PARTITION).agg(
+        *[F.count_if(F.col("place") == name).alias(name) for name in names])
 
 
 def load_silver(spark: SparkSession, bronze_path: str, silver_path: str,
@@ -176,6 +208,27 @@ def build_gold(spark: SparkSession, silver_path: str, gold_root: str) -> dict[st
     return gold_paths(spark, gold_root)
 
 
+def clear_old_gold(spark: SparkSession, gold_root: str, keep: int = 2) -> list[str]:
+    """Empties all gold versions but the newest ``keep``, and those of builds that failed; returns those emptied.
+
+    A reader opens the version that is newest at that time, so keep as many as are built while the slowest
+    reader runs.  An emptied version's tables stay, without rows.  Not to be run while another gold build is.
+    """
+    root = gold_root.rstrip("/")
+    built = [r.version for r in spark.read.parquet(current_version_path(root)).orderBy(F.desc("built_at")).collect()]
+    done = {name.removeprefix("cleared-") for name in folder_names(spark, f"{root}/_cleared")}
+    old = [v for v in folder_names(spark, root) if v.startswith("version-") and v not in built[:keep] and v not in done]
+    for version in old:
+        for table in folder_names(spark, f"{root}/{version}"):
+            path = f"{root}/{version}/{table}"
+            if "_SUCCESS" in folder_names(spark, path):
+                materialize(spark.read.parquet(path).where("false"), path)
+            else:  # a build that failed here
+                spark.range(0).write.mode("overwrite").parquet(path)
+        spark.range(0).write.mode("overwrite").parquet(f"{root}/_cleared/cleared-{version}")
+    return old
+
+
 def run_pipeline(
     spark: SparkSession,
     raw_root: str,
@@ -184,6 +237,7 @@ def run_pipeline(
     dates_per_job: int = 31,
     rules: RiskRules = DEFAULT_RULES,
     run_id: str | None = None,
+    quarantine: bool = False,
 ) -> dict[str, str]:
     """Takes batch dates from raw events to the gold star schema.
 
@@ -194,8 +248,11 @@ def run_pipeline(
     are kept, and the gold tables are rebuilt from all of silver.
 
     A run that may have to be restarted gets a ``run_id``: started again under
-    the same one, it does only the dates it had not finished.  Returns the gold
-    table paths.
+    the same one, it does only the dates it had not finished.
+
+    A line that holds no event fails the run; with ``quarantine`` it is set aside
+    in the lake's quarantine table instead.  Of gold, the last two versions are
+    kept, so that a reader can finish.  Returns the gold table paths.
     """
     paths = lake_paths(lake)
     if dates is None:
@@ -205,12 +262,14 @@ def run_pipeline(
     progress = f"{paths['progress']}/{run_id}"
     done = completed_dates(spark, progress) if run_id else set()
     for group in chunks([d for d in dates if d not in done], dates_per_job):
-        filled = ingest_bronze(spark, raw_root, paths["bronze"], group)
-        rows = read_batches(spark, paths["bronze"], filled) if filled else bronze(read_raw(spark, raw_root, group))
+        filled = ingest_bronze(spark, raw_root, paths["bronze"], group, paths["quarantine"] if quarantine else None)
+        rows = read_batches(spark, paths["bronze"], filled) if filled else bronze(read_raw(spark, raw_root)).where("false")
         replace_partitions(refine(rows, rules), paths["silver"], group)
         if run_id:
             mark_complete(spark, progress, group)
-    return build_gold(spark, paths["silver"], paths["gold"])
+    built = build_gold(spark, paths["silver"], paths["gold"])
+    clear_old_gold(spark, paths["gold"])
+    return built
 
 
 def backfill(

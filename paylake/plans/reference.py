@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file beside this module states, independently of the
 Spark code, what the job of the same name returns, over views named after
 the input tables (``raw_transactions``, ``customer_master``,
-``product_sales``).  Statements may refer to shared relations, which are
+``product_sales``, ``fraud_cases``).  Statements may refer to shared relations, which are
 prepended as common table expressions when used:
 
 * ``bronze`` (``_bronze.sql``) and ``typed`` (``_typed.sql``): flattened and
@@ -44,10 +44,14 @@ def _uses(text: str, relation: str) -> bool:
 def statement(name: str) -> str:
     """The complete statement for job ``name``, shared relations included."""
     file = f"{name}.sql"
-    body = _text(file)
-    order = list(SHARED)
     own = next((k for k, f in SHARED.items() if f == file), None)
-    limit = order.index(own) if own else len(order)
+    return complete(_text(file), own)
+
+
+def complete(body: str, before: str | None = None) -> str:
+    """``body`` with the shared relations it uses, of those defined ``before`` one if given."""
+    order = list(SHARED)
+    limit = order.index(before) if before else len(order)
     needed: set[str] = set()
     pending = [body]
     while pending:

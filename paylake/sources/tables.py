@@ -26,28 +26,33 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def listed_dates(df: DataFrame) -> set[dt.date]:
-    """Batch dates that have files under a partitioned table, from the file
-    listing Spark made when the table was opened; no data is read."""
-    found = set()
-    for f in df.inputFiles():
-        for part in f.split("/"):
-            if part.startswith(PARTITION + "="):
-                found.add(as_date(part.split("=", 1)[1]))
-    return found
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``, in any store Spark reads; none if it is missing."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
 
 
-def only_listed(df: DataFrame, dates: Iterable) -> DataFrame:
-    """Keeps the given dates of a partitioned table; fails if any has no files.
+def listed_dates(spark: SparkSession, path: str) -> set[dt.date]:
+    """Batch dates that have a folder under a partitioned table, also an empty one.
+
+    Only the date folders are listed, not the files in them.
+    """
+    prefix = PARTITION + "="
+    return {as_date(name.removeprefix(prefix)) for name in folder_names(spark, path) if name.startswith(prefix)}
+
+
+def only_listed(df: DataFrame, path: str, dates: Iterable) -> DataFrame:
+    """Keeps the given dates of the partitioned table at ``path``; fails if any has no folder.
 
     The filter on the partition column prunes whole folders at planning time.
     """
-    dates = sorted({as_date(d) for d in dates})
-    listed = listed_dates(df)
-    missing = [d.isoformat() for d in dates if d not in listed]
+    dates = {as_date(d) for d in dates}
+    missing = [d.isoformat() for d in sorted(dates - listed_dates(df.sparkSession, path))]
     if missing:
         raise FileNotFoundError(f"no data for batch dates {missing}")
-    return df.where(F.col(PARTITION).isin([F.lit(d) for d in dates]))
+    return df.where(F.col(PARTITION).isin([F.lit(d) for d in sorted(dates)]))
 
 
 def read_batches(spark: SparkSession, path: str, dates: Iterable | None = None,
@@ -58,7 +63,7 @@ def read_batches(spark: SparkSession, path: str, dates: Iterable | None = None,
     requested date without data fails before any work is done.
     """
     df = spark.read.format(fmt).load(path)
-    return df if dates is None else only_listed(df, dates)
+    return df if dates is None else only_listed(df, path, dates)
 
 
 def read_table(spark: SparkSession, path: str, name: str | None = None,
@@ -160,8 +165,11 @@ def replace_partitions(
 
 
 def append_batches(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Appends rows by date and removes nothing: a rerun stores rows again."""
-    df.write.mode("append").partitionBy(PARTITION).format(fmt).save(path)
+    """Appends rows by date and removes nothing: a rerun stores rows again.
+
+    Rows are brought together by date first, so that an append adds few files to a date.
+    """
+    df.hint("rebalance", F.col(PARTITION)).write.mode("append").partitionBy(PARTITION).format(fmt).save(path)
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> None:

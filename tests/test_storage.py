@@ -313,3 +313,41 @@ def test_few_files_for_each_date(spark, scratch):
     replace_partitions(rows, scratch)
     files = [f for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
     assert len(files) == rows.select("batch_date").distinct().count()
+
+
+def test_broken_lines_are_set_aside(spark, scratch):
+    raw_root, paths = os.path.join(scratch, "raw"), loads.lake_paths(os.path.join(scratch, "lake"))
+    write_raw(raw_rows(spark), raw_root)
+    # made up for the test: lines that break off, hold no object, or have a value of the wrong type
+    broken = ['{"event_id":"b1","status":"pending"', "", "null", "[1]", "no json", '{"event_id":"b2","fee_charged":"free"}',
+              '{"event_id":"b3","customer":{"customer_id":"CUST-9"', "  "]
+    for date, lines in ((D1, broken), (D3, broken[:2])):
+        os.makedirs(os.path.join(raw_root, f"batch_date={date}"), exist_ok=True)
+        with open(os.path.join(raw_root, f"batch_date={date}", "extra.jsonl"), "w") as f:
+            f.write("".join(line + "\n" for line in lines))
+    dates = loads.raw_dates(spark, raw_root)
+    assert dates == [D1, D2, D3]
+    for _ in range(2):  # a second load replaces both tables' rows
+        loads.ingest_bronze(spark, raw_root, paths["bronze"], dates, paths["quarantine"])
+        assert rows_of_spark(spark.read.parquet(paths["bronze"])) == rows_of_spark(bronze(raw_rows(spark)))
+        aside = spark.read.parquet(paths["quarantine"]).collect()
+        assert sorted((str(r.batch_date), r.line) for r in aside) == sorted(
+            [(str(D1), line) for line in broken] + [(str(D3), line) for line in broken[:2]])
+    counts = loads.line_counts(spark, raw_root, paths["bronze"], paths["quarantine"]).collect()
+    assert sorted(map(tuple, counts)) == [(D1, 11, 3, 8), (D2, 1, 1, 0), (D3, 2, 0, 2)]
+    # the source mends a date: nothing of it stays in quarantine
+    write_raw(raw_rows(spark), raw_root)
+    loads.run_pipeline(spark, raw_root, os.path.join(scratch, "lake"), [D1], quarantine=True)
+    assert {r.batch_date for r in spark.read.parquet(paths["quarantine"]).collect()} == {D3}
+    with pytest.raises(Exception, match="FAILFAST|[Mm]alformed"):
+        loads.run_pipeline(spark, raw_root, os.path.join(scratch, "strict"), [D3])
+
+
+def test_a_folder_without_files_clears_its_date(spark, scratch):
+    raw_root, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    write_raw(raw_rows(spark), raw_root)
+    loads.run_pipeline(spark, raw_root, lake)
+    os.makedirs(os.path.join(scratch, "later", f"batch_date={D2}"))
+    write_raw(raw_rows(spark).where(F.col("batch_date") == F.lit(D1)), os.path.join(scratch, "later"))
+    gold = loads.run_pipeline(spark, os.path.join(scratch, "later"), lake, [D2])
+    assert spark.read.parquet(gold["fact_transactions"]).count() == 3
