@@ -19,7 +19,9 @@ Instead every scope is cut into fixed time buckets:
   bucket, so pix rows that close to a bucket's end are copied into the next
   bucket as context rows that count for that window only.
 
-The results are exact, and no task ever holds more than one scope-bucket.
+Rows without a time come first, in the order of their ids; their buckets are
+ranges of the id's first four bytes.  The results are exact, and no task ever
+holds more than one scope-bucket.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ from paylake.functions import epoch_seconds, type_indicator
 
 AVG_TYPE = "decimal(19,6)"
 
-# A bucket number no real timestamp reaches; rows without a time share it.
+# Rows without a time have bucket numbers that no real timestamp reaches.
 _NO_TIME_BUCKET = -(2**62)
 
 
@@ -93,6 +95,19 @@ def _scope_keys(df: DataFrame, scope: Sequence[str]) -> tuple[list[Column], list
     return cols, names
 
 
+def mean_amount(total: Column, count: Column) -> Column:
+    """The mean of ``count`` amounts, rounded half up to six places; NULL when there are none."""
+    return F.when(count > 0, (total.cast(DecimalType(25, 2)) / count.cast(DecimalType(20, 0))).cast(AVG_TYPE))
+
+
+def _no_time_bucket(df: DataFrame, order: Sequence[str]) -> Column:
+    """Ascending bucket numbers for rows without a time, by the first of the ``order`` columns if that is text."""
+    if not order or not isinstance(df.schema[order[0]].dataType, StringType):
+        return F.lit(_NO_TIME_BUCKET)
+    start = F.rpad(F.hex(F.substring(F.encode(F.col(order[0]), "UTF-8"), 1, 4)), 8, "0")
+    return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(0)) + _NO_TIME_BUCKET
+
+
 def score_history(
     df: DataFrame,
     scope: Sequence[str] = ("customer_id", "batch_date"),
@@ -103,6 +118,7 @@ def score_history(
     type_col: str = "transaction_type",
     bucket_seconds: int = 3600,
     with_position: bool = False,
+    with_totals: bool = False,
 ) -> DataFrame:
     """Adds ``prior_avg_amount`` and ``velocity_count`` to every row.
 
@@ -120,6 +136,9 @@ def score_history(
     before this one in that order (0 for the first), which tells identical
     copies apart.
 
+    With ``with_totals``, ``prior_sum`` and ``prior_count`` are the sum and number of
+    amounts that the mean is taken of, so that a caller can add what came before ``df``.
+
     One row out per row in; the input columns are unchanged.
     """
     clash = [c for c in df.columns if c.startswith("_risk_")]
@@ -139,7 +158,7 @@ def score_history(
         type_indicator(type_col, rules.pix_type).alias("_risk_pix"),
     ).withColumn(
         "_risk_bucket",
-        F.coalesce(F.floor(F.col("_risk_sec") / bucket_seconds), F.lit(_NO_TIME_BUCKET)),
+        F.coalesce(F.floor(F.col("_risk_sec") / bucket_seconds), _no_time_bucket(df, order)),
     )
 
     # A pix row in the last `span` seconds of its bucket is also needed by the
@@ -165,9 +184,7 @@ def score_history(
     # The count up to now less the count up to the frame's start needs no such buffer.
     by_time = Window.partitionBy(*part).orderBy("_risk_sec")
     pix_so_far = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
-    pix_outdated = F.when(
-        F.col("_risk_sec").isNotNull(),
-        F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1)))
+    pix_outdated = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1))
     own_amount = F.when(F.col("_risk_own"), F.col(amount))
     # Both running measures share one window node; the trailing count orders
     # by a prefix of the same keys, so it reuses that sort.
@@ -187,6 +204,7 @@ def score_history(
     totals = staged.groupBy(*part).agg(
         F.sum(amount).alias("_risk_b_sum"), F.count(amount).alias("_risk_b_cnt"),
         F.count(F.lit(1)).alias("_risk_b_rows"),
+        F.sum(F.when(F.col("_risk_sec").isNull(), F.col("_risk_pix"))).alias("_risk_b_no_time"),
     )
     earlier = Window.partitionBy(*keys).orderBy("_risk_bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -196,6 +214,7 @@ def score_history(
         F.coalesce(F.sum("_risk_b_sum").over(earlier), F.lit(0)).alias("_risk_off_sum"),
         F.coalesce(F.sum("_risk_b_cnt").over(earlier), F.lit(0)).alias("_risk_off_cnt"),
         F.coalesce(F.sum("_risk_b_rows").over(earlier), F.lit(0)).alias("_risk_off_rows"),
+        F.sum("_risk_b_no_time").over(Window.partitionBy(*keys)).alias("_risk_no_time_pix"),
     )
 
     joined = windowed.join(offsets, on=part, how="inner")
@@ -203,16 +222,15 @@ def score_history(
         DecimalType(25, 2)
     )
     total_cnt = F.col("_risk_off_cnt") + F.col("_risk_in_cnt")
-    prior = F.when(
-        total_cnt > 0, (total_sum / total_cnt.cast(DecimalType(20, 0))).cast(AVG_TYPE)
-    )
-    extra = []
+    prior = mean_amount(total_sum, total_cnt)
+    extra = [total_sum.alias("prior_sum"), total_cnt.alias("prior_count")] if with_totals else []
     if with_position:
         extra.append((F.col("_risk_off_rows") + F.col("_risk_in_rows")).cast("long").alias("order_position"))
     return joined.select(
         *[F.col(c) for c in inputs],
         prior.alias("prior_avg_amount"),
-        F.col("velocity_count"),
+        F.when(F.col("_risk_sec").isNull(), F.col("_risk_no_time_pix")).otherwise(F.col("velocity_count")).cast("long").alias(
+            "velocity_count"),
         *extra,
     )
 

@@ -148,3 +148,16 @@ def test_rejects_private_column_names(spark):
     df = case_rows(spark).withColumn("_risk_bucket", F.lit(1))
     with pytest.raises(ValueError):
         score_history(df)
+
+
+def test_rows_without_a_time_are_ordered_by_id(spark):
+    rnd = random.Random(11)
+    ids = ["", "a", "ab", "abcd", "abcde", "\u00e9\u00e9", "\U0001f600", "zz", None] + [f"{rnd.getrandbits(32):08x}" for _ in range(300)]
+    rows = [(rnd.choice(ids), "hot" if k % 5 else None, dt.date(2024, 1, 1), None if k % 3 else BASE, rnd.choice(["pix", "ted"]),
+             Decimal(rnd.randint(1, 900)) / 100) for k in range(800)]
+    # rows of one id are equal, so that their order can't matter
+    rows = list({(r[0], r[1], r[3]): r for r in rows}.values())
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = score_history(df)
+    want = direct_scores(df, ["customer_id", "batch_date"], ["event_id"]).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want), diff(rows_of_spark(got), rows_of_spark(want))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from compare import rows_of_spark
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from paylake.operators.flatten import flatten
 from paylake.schemas import RAW
 from paylake.sources.raw import write_raw
 from paylake.streaming import jobs as streams
+from paylake.streaming.rescoring import read_scores, rescore
 
 SCORES = ("event_id", "batch_date", "customer_id", "event_ts", "amount", "prior_avg_amount", "velocity_count",
           "is_suspicious")
@@ -32,7 +35,7 @@ def test_scores_are_right_after_each_date(spark, deliveries, scratch):
         write_raw(raw.where(F.col("batch_date") == F.lit(date)), f"{scratch}/raw")
         streams.stream_rescore(spark, f"{scratch}/raw", f"{scratch}/scores", f"{scratch}/progress")
         so_far = typed(flatten(raw.where(F.col("batch_date") <= F.lit(date))))
-        stored = spark.read.parquet(f"{scratch}/scores").select(*SCORES)
+        stored = read_scores(spark, f"{scratch}/scores").select(*SCORES)
         assert rows_of_spark(stored) == rows_of_spark(score_full_history(so_far).select(*SCORES))
 
 
@@ -45,5 +48,55 @@ def test_profile_is_right_after_each_date(spark, deliveries, scratch):
         want = so_far.where("customer_id is not null").groupBy("customer_id").agg(
             F.count("*").alias("transactions"), F.sum("amount").cast("decimal(25,2)").alias("amount_sum"),
             F.max("batch_date").alias("last_batch"))
-        stored = spark.read.parquet(f"{scratch}/profile").select(*want.columns)
+        stored = streams.read_customer_profile(spark, f"{scratch}/profile").select(*want.columns)
         assert rows_of_spark(stored) == rows_of_spark(want)
+
+
+def event(number: int, day: int, time: str | None, customer: str = "CUST-1", amount: str = "10.00", kind: str = "pix"):
+    """A made-up raw event, delivered on a day of January 2026."""
+    return (f"e{number:03d}", "TXN-1", time, amount, 1.0, "approved", kind, "food",
+            (customer, "Ana", "1", "05/01/2024"), ("iOS", "10.0.0.1"), None, dt.date(2026, 1, day))
+
+
+def test_late_and_untimed_rows_redo_only_what_follows(spark, scratch):
+    days = [
+        [event(k, 5, f"2026-01-0{1 + k % 5} 23:5{k % 10}:00") for k in range(20)] + [event(30, 5, "2026-01-02 10:00:00", "CUST-2")],
+        [event(40, 6, "2026-01-06 00:01:00"), event(41, 6, "2026-01-05 12:00:00", amount="99.00"), event(5, 6, "2026-01-01 23:55:00")],
+        [event(42, 7, None, amount="5000.00"), event(43, 7, "no time", kind="ted"), event(44, 7, "2026-01-07 00:00:00", None)],
+        [event(45, 8, None), event(46, 8, "2026-01-08 10:00:00"), event(46, 8, "2026-01-08 10:00:00")],
+    ]
+    so_far = []
+    for number, rows in enumerate(days):
+        delivery = spark.createDataFrame(rows, RAW)
+        rescore(delivery, scratch, number)
+        rescore(delivery, scratch, number)  # as if the micro-batch ran again
+        so_far += rows
+        want = score_full_history(typed(flatten(spark.createDataFrame(so_far, RAW)))).select(*SCORES)
+        assert rows_of_spark(read_scores(spark, scratch).select(*SCORES)) == rows_of_spark(want)
+    # the last delivery left earlier days alone
+    written = spark.read.parquet(f"{scratch}/scores/micro_batch=3")
+    assert {str(r.day) for r in written.collect()} == {"2026-01-08", "None"}
+
+
+def test_every_timed_row_is_in_a_window_or_aside(spark, scratch):
+    raw, out, aside, progress = (f"{scratch}/{x}" for x in ("raw", "out", "aside", "progress"))
+    rows = [[event(1, 5, "2026-01-05 10:00:00"), event(2, 5, "2031-01-01 10:00:00"), event(3, 5, None)],
+            [event(4, 6, "2026-01-06 00:10:00"), event(5, 6, "2025-12-30 00:00:00"), event(6, 6, "2025-12-29 23:00:00")],
+            [event(7, 20, "2026-01-13 00:00:00"), event(8, 20, "2026-01-21 23:59:59"), event(9, 20, "2026-01-12 23:59:59")],
+            [event(10, 21, "2026-01-14 00:00:00")]]
+    for delivery in rows:
+        write_raw(spark.createDataFrame(delivery, RAW), raw)
+        streams.stream_hourly_volume(spark, raw, out, aside, progress)
+    assert {r.event_id for r in spark.read.parquet(aside).collect()} == {"e002", "e006", "e009"}
+    assert streams.read_hourly_volume(spark, out).agg(F.sum("transactions")).first()[0] == 6
+
+
+def test_a_profile_cut_off_while_written_is_not_read(spark, deliveries, scratch):
+    raw, dates = deliveries
+    write_raw(raw.where(F.col("batch_date") == F.lit(dates[0])), f"{scratch}/raw")
+    streams.stream_customer_profile(spark, f"{scratch}/raw", f"{scratch}/profile", f"{scratch}/progress")
+    before = streams.read_customer_profile(spark, f"{scratch}/profile")
+    want = rows_of_spark(before)
+    before.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/profile/micro_batch=1")
+    assert rows_of_spark(streams.read_customer_profile(spark, f"{scratch}/profile")) == want
