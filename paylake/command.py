@@ -23,7 +23,10 @@ def run_date(spark: SparkSession, raw_root: str, lake: str, arguments: Sequence[
     try:
         if len(arguments) != 1:
             raise ValueError("give exactly one batch date, written yyyy-MM-dd")
-        run_pipeline(spark, raw_root, lake, [dt.datetime.strptime(arguments[0], "%Y-%m-%d").date()])
+        date = dt.datetime.strptime(arguments[0], "%Y-%m-%d").date()
+        if date.isoformat() != arguments[0]:
+            raise ValueError(f"{arguments[0]} is not written yyyy-MM-dd")
+        run_pipeline(spark, raw_root, lake, [date])
     except Exception as error:  # whatever the cause, a scheduler needs the code and the message
         print(f"load failed: {error}", file=sys.stderr)
         return 1

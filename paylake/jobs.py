@@ -441,9 +441,7 @@ def split_invalid_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_active_customers_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
-    rows = typed_rows(spark, tables)
-    return approx.approx_active_by_cohort(gold.fact_transactions(_unscored(rows)),
-                                          gold.dim_users(rows))
+    return approx.approx_active_by_cohort(typed_rows(spark, tables))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, tables: str) -> DataFrame:

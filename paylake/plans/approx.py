@@ -12,27 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions import event_date, parse_timestamp
+from paylake.plans.reports import customer_cohorts
 
 VOLUME_TYPE = "decimal(25,2)"
 
 
-def approx_active_by_cohort(fact: DataFrame, users: DataFrame,
-                            rsd: float = 0.01) -> DataFrame:
+def approx_active_by_cohort(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort report with an estimated count of distinct active customers.
 
-    The fact is first reduced to one row per customer (a partial aggregate),
-    so the join with the customer dimension and the sketches see customers,
-    not transactions.  The volume stays an exact decimal sum.
+    The volume is exact, so each customer's cohort has to be known exactly as well; the same grouped
+    pass as in the exact report gives both.
     """
-    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum("amount").alias("_volume"))
-    joined = per_customer.join(
-        users.where(F.col("customer_id").isNotNull()).select("customer_id", "cohort_month"),
-        "customer_id",
-    )
-    return joined.groupBy("cohort_month").agg(
+    return customer_cohorts(silver).groupBy("cohort_month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_est"),
-        F.sum("_volume").cast(VOLUME_TYPE).alias("volume"),
+        F.sum("volume").cast(VOLUME_TYPE).alias("volume"),
     )
 
 
@@ -90,10 +83,11 @@ def sample_by_day(raw: DataFrame, fraction: float = 0.01, seed: int = 7) -> Data
 
     The draw is a hash of the seed and the row's place in its file, so repeated
     rows are drawn separately and the same files give the same sample, however
-    Spark splits them.
+    Spark splits them.  Files of one name in several partition folders are told apart.
     """
     steps = 1 << 40
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    file = F.regexp_extract("_metadata.file_path", "((?:[^/]*=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     return raw.where(F.pmod(place, F.lit(steps)) < int(fraction * steps)).select(
         "event_id", "batch_date",
         F.col("customer.customer_id").alias("customer_id"), "transaction_amount",

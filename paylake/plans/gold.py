@@ -85,7 +85,9 @@ def collapse_customers(silver: DataFrame) -> DataFrame:
     Name, masked tax id and signup text are each the greatest non-null value
     of the customer's rows, taken separately.
     """
-    return silver.groupBy("customer_id").agg(
+    # few different texts are left, so the maximum, for which Spark has to sort, sees few rows
+    texts = silver.select("customer_id", "customer_name", "document_masked", "signup_text").distinct()
+    return texts.groupBy("customer_id").agg(
         F.max("customer_name").alias("customer_name"),
         F.max("document_masked").alias("document_masked"),
         F.max("signup_text").alias("signup_text"),

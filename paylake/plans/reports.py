@@ -52,22 +52,25 @@ def cohort_report(fact: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(silver: DataFrame) -> DataFrame:
+    """Each customer's ``volume`` and ``cohort_month``, by the greatest signup text among its rows.
+
+    The rows are first added up for each signup text, since Spark has to sort for a maximum over texts.
+    """
+    by_text = silver.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "signup_text").agg(F.sum("amount").alias("_sum"))
+    return by_text.groupBy("customer_id").agg(F.sum("_sum").alias("volume"), F.max("signup_text").alias("_signup")).select(
+        "customer_id", "volume", year_month(parse_signup("_signup")).alias("cohort_month"))
+
+
 def cohort_report_from_silver(silver: DataFrame) -> DataFrame:
     """:func:`cohort_report` when the fact and the customer dimension are both
     built from these silver rows.
 
-    Every silver row is a fact row, and a customer's cohort comes from the
-    greatest signup text among its rows, so one grouped pass per customer
-    gives both its volume and its cohort: one scan and one shuffle instead of
-    two of each and a join.
+    Every silver row is a fact row, so one grouped pass per customer gives both
+    its volume and its cohort: one scan instead of two and a join.
     """
-    per_customer = (
-        silver.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("volume"), F.max("signup_text").alias("_signup"))
-    )
     return (
-        per_customer.groupBy(year_month(parse_signup("_signup")).alias("cohort_month"))
+        customer_cohorts(silver).groupBy("cohort_month")
         .agg(
             F.count(F.lit(1)).alias("active_customers"),
             F.sum("volume").cast(VOLUME_TYPE).alias("volume"),

@@ -34,6 +34,14 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match ``pattern`` and whose last write was finished."""
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
 def listed_dates(spark: SparkSession, path: str) -> set[dt.date]:
     """Batch dates that have a folder under a partitioned table, also an empty one.
 

@@ -297,7 +297,7 @@ def test_command_reports_failure_by_exit_code(spark, scratch, capsys):
     write_raw(raw_rows(spark), raw_root)
     first = str(loads.raw_dates(spark, raw_root)[0])
     assert run_date(spark, raw_root, lake, [first]) == 0
-    for arguments in (["2031-01-01"], ["not-a-date"], [], [first, first]):
+    for arguments in (["2031-01-01"], ["2026-1-1"], ["not-a-date"], [], [first, first]):
         assert run_date(spark, raw_root, lake, arguments) == 1
         assert "load failed" in capsys.readouterr().err
 
