@@ -1,8 +1,12 @@
 """Finding credentials in text: fixed patterns, and an assignment-aware scan of source and configuration.
 
-The patterns catch credentials by their own look.  The scan reads name-literal
-pairs (``name = "x"``, ``"name": "x"``, ``name: x``, ``NAME=x``, ``name => 'x'``),
-follows names that are assigned from other names, and scores each literal by the
+The patterns catch credentials by their own look.  The scan goes from one assignment
+operator to the next.  Left of it stands the name: a word, a quoted key, an index
+(``config["name"] =``) or a name with its type (``name: str =``).  Right of it stands a bare word
+or a string in any quotes, with a prefix, over several lines, or joined from parts.  Elements
+and attribute pairs of markup count as assignments too.
+
+Names that are assigned from other names are followed, and each literal is scored by the
 most sensitive name it reaches.  So ``k = "Zx81..."`` is reported when a later
 line says ``db_password = k``.
 
@@ -28,10 +32,19 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: An assignment: a name, perhaps quoted, an operator, and a quoted literal or a bare word.
-_PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,127})["']?[\x20\t]{0,8}(?:=>|:=|[:=])[\x20\t]{0,8}"""
-    r"""(?:(?P<quote>["'])(?P<text>[^"'\n]++)(?P=quote)|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""", re.A)
+_OPERATOR = re.compile(r"=>|:=|(?<![=!<>:+*/%&|^-])[=:](?![=:])")
+#: What ends right before an operator, read backwards: a quoted key, perhaps as an index, or a name.
+_TARGET = re.compile(r"""\s*+(?:\]\s*+)?(?:(?P<quote>["'`])(?P<key>[^"'`\n]++)(?P=quote)|["'?!]?(?P<name>[\w$.-]*[A-Za-z_$]))""", re.A)
+#: A type between a name and its value, as in ``name: Optional[str] = ...``.
+_TYPE = re.compile(r"\s*+[\w.]++(?:[\[<][\w\s.,|\[\]<>]*+)?(?:\s*+\|\s*+[\w.]++)*+\s*+", re.A)
+_STRING = re.compile(
+    r"""[fFrRbBuU]{0,2}(?:(?P<long>\"{3}|'{3})(?P<lines>(?:\\.|(?!(?P=long)).)*+)(?P=long)"""
+    r"""|(?P<quote>["'`])(?P<text>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))""", re.S)
+_OPEN = re.compile(r"[\s(]*+")
+_JOINED = re.compile(r"\s*+(?:[+.\\]\s*+)?")
+_BARE = re.compile(r"""[\x20\t]*+(?P<bare>[^\s"'`,;(){}\[\]<>]++)(?![(\[])""")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>\s]++)\s*+</\1\s*+>", re.A)
+_FILLED_IN = re.compile(r"\{[^{}]*\}")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.A)
 
@@ -56,6 +69,7 @@ def name_score(name: str) -> float:
 
 def literal_score(text: str) -> float:
     """0 to 1: how little the literal looks like a plain word, a number or a placeholder."""
+    text = _FILLED_IN.sub("", text) if "{" in text else text
     if len(text) < 8 or " " in text or _PLACEHOLDER.match(text):
         return 0.0
     entropy = -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
@@ -72,22 +86,59 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], BASE_KINDS.index(s[2])))
 
 
+def strings_at(text: str, at: int) -> list[tuple[int, int]]:
+    """(start, end) of the contents of the string at ``at`` and of those joined to it."""
+    found = []
+    at = _OPEN.match(text, at).end()
+    while string := _STRING.match(text, at):
+        found.append(string.span("lines" if string["long"] else "text"))
+        at = _JOINED.match(text, string.end()).end()
+    return found
+
+
+def assignments(text: str) -> list[tuple[str, str, list[tuple[int, int]], bool]]:
+    """(name, value, spans of the value, whether it is a bare word) of each assignment in source, configuration or markup."""
+    found, before, target, value = [], 0, "", ""
+    word_end = done = 0
+    for operator in _OPERATOR.finditer(text):
+        at = operator.start()
+        between, typed = text[before:at], text[before - 1 : before] == ":"
+        left = _TARGET.match(between[::-1])
+        last, before = target, operator.end()
+        target = (left["key"] or left["name"])[::-1].lstrip("$.-") if left else ""
+        if last and typed and operator[0] == "=" and _TYPE.fullmatch(between):
+            target = last
+            if found and found[-1][0] == last and found[-1][3]:
+                found.pop()  # a type, not a value
+        elif target in ("value", "content") and last in ("name", "key", "id") and ">" not in between:
+            target = value
+        # an operator inside a bare word, as in an address, only counts below a name that is sensitive by itself
+        if not target or at < done or (at < word_end and not name_score(target)):
+            continue
+        spans, bare = strings_at(text, operator.end()), None
+        if not spans and (bare := _BARE.match(text, operator.end())):
+            spans, done, word_end = [bare.span("bare")], word_end if at < word_end else done, bare.end()
+        value = "".join(text[a:b] for a, b in spans)
+        if value:
+            found.append((target, value, spans, bare is not None))
+    if "</" in text:
+        found += [(element[1], element[2], [element.span(2)], False) for element in _ELEMENT.finditer(text)]
+    return found
+
+
 def assigned_spans(text: str, threshold: float = 0.4) -> list[tuple[int, int, str]]:
     """(start, end, "literal") of the literals whose target names make them credentials.
 
     A name given the value of another name passes its own sensitivity back to it, through any
     number of steps, loops included.
     """
-    if "=" not in text and ":" not in text:
+    if "=" not in text and ":" not in text and "</" not in text:
         return []
-    pairs = []
-    for m in _PAIR.finditer(text):
-        kind = "text" if m["text"] is not None else "bare"
-        pairs.append((m["name"], m[kind], m.start(kind), m.end(kind), kind))
+    pairs = assignments(text)
     known = {name: name_score(name) for name, *_ in pairs}
     sources: dict[str, list[str]] = {}
-    for name, value, _, _, kind in pairs:
-        if kind == "bare" and value in known and _NAME.fullmatch(value):
+    for name, value, _, bare in pairs:
+        if bare and value in known and _NAME.fullmatch(value):
             sources.setdefault(name, []).append(value)
     reach = dict(known)
     # the most sensitive names go first, so that no name is raised twice
@@ -98,8 +149,10 @@ def assigned_spans(text: str, threshold: float = 0.4) -> list[tuple[int, int, st
                 if reach[source] < known[name]:
                     reach[source] = known[name]
                     waiting.append(source)
-    return [(start, end, "literal") for name, value, start, end, kind in pairs
-            if not (kind == "bare" and value in known) and reach[name] * literal_score(value) >= threshold]
+    # a string inside another one's value is found with both
+    return sorted({(start, end, "literal") for name, value, spans, bare in pairs
+                   if not (bare and value in known) and reach[name] * literal_score(value) >= threshold
+                   for start, end in spans if end > start})
 
 
 def secret_spans(text: str | None, threshold: float = 0.4) -> tuple[list, list]:
