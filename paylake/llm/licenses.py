@@ -24,19 +24,41 @@ from pyspark.sql import functions as F
 from paylake.llm.hashing import slices
 from paylake.llm.phrases import PhraseIndex
 
-#: Notices by license, as they are commonly written.
+#: Notices by license, as they are commonly written: short mentions, the usual headers of files, and the
+#: sentences by which the texts of the common licenses are known.
 NOTICES = {
+    "All rights reserved": "All rights reserved.",
     "MIT": "Released under the MIT License.",
     "MIT grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software"),
+    "ISC grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "BSD": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "BSD conditions": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met"),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 header": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation"),
+    "LGPL header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation"),
+    "AGPL header": (
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 MIN_COVERAGE = 0.8
 SCHEMA = "doc_id long, license string, coverage double, at_word long"
