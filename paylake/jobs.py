@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from paylake.operators import quality
 from paylake.operators import risk
 from paylake.operators.risk import rule_hits, score_history
-from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, gold, loads, models, reports
+from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, gold, loads, models, reports, versions
 from paylake.plans.bronze import bronze
 from paylake.plans.silver import refine, typed
-from paylake.schemas import RAW
+from paylake.schemas import RAW, SILVER_COLUMNS
 from paylake.session import ensure_checkpoint_dir, work_folder
 from paylake.sources import csv as csv_io
 from paylake.sources.raw import read_raw, write_raw
@@ -254,6 +254,15 @@ def reconcile_layer_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts
 
 
+def compare_silver_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Compares silver, as stored, with a version that scores over the whole history instead of one batch."""
+    work = work_folder(spark, "versions")
+    replace_partitions(silver_rows(spark, tables), f"{work}/old")
+    replace_partitions(risk.score_full_history(typed_rows(spark, tables)).select(*SILVER_COLUMNS), f"{work}/new")
+    old, new = (spark.read.parquet(f"{work}/{name}").select(*SILVER_COLUMNS) for name in ("old", "new"))
+    return versions.compare_versions(old, new)
+
+
 # --------------------------------------------------------------- reports
 
 
@@ -330,6 +339,10 @@ def amount_quartiles_by_type(spark: SparkSession, tables: str) -> DataFrame:
     return reports.quartiles_by_type(typed_rows(spark, tables))
 
 
+def open_payments_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.open_payments(typed_rows(spark, tables))
+
+
 def status_pivot_daily(spark: SparkSession, tables: str) -> DataFrame:
     return reports.status_pivot_daily(typed_rows(spark, tables))
 

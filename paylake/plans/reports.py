@@ -8,7 +8,7 @@ table is never joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions import event_date, parse_signup, percentage, year_month
@@ -352,3 +352,40 @@ def customer_risk_profile(scored: DataFrame) -> DataFrame:
         )
         .withColumn("alert_pct", percentage("alerts", "transactions"))
     )
+
+
+def open_payments(silver: DataFrame, status: str = "pending", overdue_days: int = 30) -> DataFrame:
+    """Per delivery day: payments open then, their amount, those opened and settled that day, and those overdue.
+
+    An event's state is that of its latest delivery so far.  Each stretch of days between two deliveries is
+    one change up and one down, so an event costs the same however long it stays open.
+    """
+    rows = silver.groupBy("event_id", "batch_date").agg(F.any_value("status").alias("status"), F.any_value("amount").alias("amount"))
+    deliveries = Window.partitionBy("event_id").orderBy("batch_date")
+    is_open = F.coalesce(F.col("status") == status, F.lit(False))
+    states = rows.select("event_id", "batch_date", "amount", is_open.alias("open")).withColumns({
+        "was_open": F.coalesce(F.lag("open").over(deliveries), F.lit(False)), "until": F.lead("batch_date").over(deliveries),
+        "first": F.min("batch_date").over(deliveries)})
+    late = F.greatest("batch_date", F.date_add("first", overdue_days + 1))
+    names = ["open_events", "amounts", "open_amount", "opened", "settled", "overdue"]
+
+    def change(day: Column, sign: int, **values: Column) -> Column:
+        zero = {"open_amount": F.lit(0).cast("decimal(15,2)")}
+        return F.struct(day.alias("day"), *[(values[n] * sign if n in values else zero.get(n, F.lit(0))).alias(n) for n in names])
+
+    one, flag = F.lit(1), lambda c: c.cast("int")
+    held = {"open_events": one, "amounts": flag(F.col("amount").isNotNull()), "open_amount": F.coalesce("amount", F.lit(0))}
+    changes = F.array(
+        F.when(F.col("open"), change(F.col("batch_date"), 1, **held)), F.when(F.col("open"), change(F.col("until"), -1, **held)),
+        F.when(F.col("open") & F.coalesce(late < F.col("until"), F.lit(True)), change(late, 1, overdue=one)),
+        F.when(F.col("open") & (late < F.col("until")), change(F.col("until"), -1, overdue=one)),
+        # every delivery day has its row
+        change(F.col("batch_date"), 1, opened=flag(F.col("open") & ~F.col("was_open")), settled=flag(~F.col("open") & F.col("was_open"))))
+    by_day = states.select(F.explode(changes).alias("c")).where("c.day is not null").groupBy("c.day").agg(*[F.sum(f"c.{n}").alias(n) for n in names])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each day
+    totals = by_day.select("day", "opened", "settled", *[
+        F.sum(n).over(so_far).alias(n) for n in ("open_events", "amounts", "open_amount", "overdue")])
+    days = silver.select(F.col("batch_date").alias("day")).distinct()
+    return totals.join(days, "day").select(
+        F.col("day").alias("batch_date"), "open_events", F.when(F.col("amounts") > 0, F.col("open_amount")).cast(VOLUME_TYPE).alias("open_amount"),
+        "opened", "settled", "overdue")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from paylake.plans.customers import first_seen_devices
+from paylake.plans.customers import first_seen_devices, monthly_churn
 from paylake.plans.reports import quartiles_by_type
+from paylake.plans.versions import compare_versions
 
 
 def brute_quartile(values, q4):
@@ -169,3 +172,38 @@ def test_newest_rows_do_not_depend_on_time_zones(spark, tables_small, monkeypatc
         spark.conf.set("spark.sql.session.timeZone", session)
         monkeypatch.undo()
         time.tzset()
+
+
+def test_versions_are_compared_value_by_value(spark):
+    rnd = random.Random(4)
+    columns = "event_id string, batch_date date, a int, b string, c boolean"
+
+    def version(changed: float):
+        rnd_rows = random.Random(1)
+        rows = []
+        for k in range(400):
+            row = [f"e{k % 90}", dt.date(2026, 1, 1 + k % 90 % 4), rnd_rows.choice([1, 2, None]), rnd_rows.choice(["x", "X", "", None]), True]
+            if rnd.random() < changed:
+                row[rnd.choice([2, 3])] = None
+            if rnd.random() >= changed / 2:
+                rows.append(tuple(row))
+        return rows
+
+    old, new = version(0), version(0.2)
+    got = compare_versions(spark.createDataFrame(old, columns), spark.createDataFrame(new[::-1], columns)).collect()
+    want = set()
+    for day in {r[1] for r in old + new}:
+        for place, name in ((2, "a"), (3, "b"), (4, "c")):
+            sides = [Counter((r[0], r[place]) for r in rows if r[1] == day) for rows in (old, new)]
+            want.add((day, name, sides[0].total(), sides[1].total(), (sides[0] - sides[1]).total(), (sides[1] - sides[0]).total()))
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_churn_counts_months_without_customers(spark):
+    # per customer, the months of 2025 with a transaction; nobody has one in March
+    active = {"a": [1, 2, 4], "b": [1], "c": [2, 5], "d": [5, 5]}
+    rows = [(c, dt.datetime(2025, m, 28, 23, 59)) for c, months in active.items() for m in months] + [("e", None), (None, dt.datetime(2025, 3, 1))]
+    got = monthly_churn(spark.createDataFrame(rows, "customer_id string, event_ts timestamp_ntz")).collect()
+    assert sorted(map(tuple, got)) == [
+        ("2025-01", 2, 2, 0, 0, 0, None), ("2025-02", 2, 1, 1, 0, 1, 0.5), ("2025-03", 0, 0, 0, 0, 2, 1.0),
+        ("2025-04", 1, 0, 0, 1, 0, None), ("2025-05", 2, 1, 0, 1, 1, 1.0)]
