@@ -9,6 +9,7 @@ from compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from paylake import jobs
+from paylake.operators.quality import first_delivery
 from paylake.operators.risk import score_full_history
 from paylake.plans.silver import typed
 from paylake.operators.flatten import flatten
@@ -78,6 +79,21 @@ def test_late_and_untimed_rows_redo_only_what_follows(spark, scratch):
     assert {str(r.day) for r in written.collect()} == {"2026-01-08", "None"}
 
 
+def test_only_first_deliveries_are_passed_on(spark, scratch):
+    raw, out, progress = (f"{scratch}/{x}" for x in ("raw", "out", "progress"))
+    waves = [[event(1, 5, "2026-01-05 10:00:00"), event(1, 5, "2026-01-05 10:00:00"), event(2, 6, "2026-01-05 10:00:00"),
+              event(1, 6, "2026-01-05 10:00:00", amount="9.00")],
+             [event(2, 7, "2026-01-05 10:00:00", amount="8.00"), event(3, 8, None), event(3, 7, None, amount="7.00")]]
+    so_far = []
+    for wave in waves:
+        write_raw(spark.createDataFrame(wave, RAW), raw)
+        for _ in range(2):  # nothing new comes with the second start
+            streams.stream_first_deliveries(spark, raw, out, progress)
+        so_far += wave
+        want = first_delivery(flatten(spark.createDataFrame(so_far, RAW)))
+        assert rows_of_spark(streams.read_first_deliveries(spark, out).select(*want.columns)) == rows_of_spark(want)
+
+
 def test_every_timed_row_is_in_a_window_or_aside(spark, scratch):
     raw, out, aside, progress = (f"{scratch}/{x}" for x in ("raw", "out", "aside", "progress"))
     rows = [[event(1, 5, "2026-01-05 10:00:00"), event(2, 5, "2031-01-01 10:00:00"), event(3, 5, None)],
