@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paylake.operators import quality
 from paylake.operators import risk
 from paylake.operators.risk import rule_hits, score_history
-from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, gold, loads, models, reports, versions
+from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, fraud_rings as rings, gold, loads, models, reports, training_set, versions
 from paylake.plans.bronze import bronze
 from paylake.plans.silver import refine, typed
 from paylake.schemas import RAW, SILVER_COLUMNS
@@ -106,6 +106,17 @@ def backtest_risk_limits(spark: SparkSession, tables: str) -> DataFrame:
     return fraud_outcomes.backtest_limits(score_history(typed_rows(spark, tables)), cases_table(spark, tables))
 
 
+def fraud_rings(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers whose confirmed frauds are connected through shared device addresses."""
+    return rings.fraud_rings(typed_rows(spark, tables), cases_table(spark, tables))
+
+
+def fraud_training_set(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes and returns every investigated payment with its outcome and what was known at its delivery."""
+    events = _written(spark, training_set.disputed_events(typed_rows(spark, tables), cases_table(spark, tables)), "disputed-events")
+    return _written(spark, training_set.training_set(events), "training-set")
+
+
 def score_full_history(spark: SparkSession, tables: str) -> DataFrame:
     return risk.score_full_history(typed_rows(spark, tables)).select(
         "event_id", PARTITION, "customer_id", "event_ts", "amount", "prior_avg_amount",
