@@ -181,7 +181,7 @@ def _sort_stretches(rows: pa.Table, length: int) -> pa.Array:
 
 
 def _reply(row: dict, name: str, column: str = "reply") -> np.ndarray:
-    return packed.unpack([a[column] for a in sorted(row[name], key=lambda a: a["part"])], np.uint8)
+    return packed.unpack([a[column] for a in sorted(row[name] or [], key=lambda a: a["part"])], np.uint8)
 
 
 def _by_slice(replies: DataFrame, name: str) -> DataFrame:
@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, wi
             data, offsets = _texts(row)
             found = stretches(data, offsets, Bytes(data), length, piece)
             one, times, _ = _pairs(found)
-            yield _messages(row, parts, found.anchor[one], whole=found.whole[one], times=times)
+            yield packed.filled(_messages(row, parts, found.anchor[one], whole=found.whole[one], times=times))
 
     def judge_stretches(rows: pa.Table) -> pa.Table:
         return _judge_stretches(rows, crowd)
@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, wi
                 "strings": [data[_spread(sort.first[p], stop[p] - 1)].tobytes() for p in strings],
             }.items():
                 sent = sent.append_column(name, pa.array(values, pa.binary()))
-            yield sent
+            yield packed.filled(sent)
 
     def judge_passages(rows: pa.Table) -> pa.Table:
         return _judge_passages(rows).append_column("sorted", _sort_stretches(rows, length))
@@ -286,9 +286,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, wi
     sent = "slice long, part int, hashes binary, times binary"
     (work.select("slice", "sizes", "data").mapInArrow(send_stretches, sent.replace("times", "whole binary, times"))
      .groupBy("part").applyInArrow(judge_stretches, reply).write.parquet(f"{folder}/stretches"))
-    told = work.join(_by_slice(spark.read.parquet(f"{folder}/stretches"), "stretches"), "slice")
+    told = work.join(_by_slice(spark.read.parquet(f"{folder}/stretches"), "stretches"), "slice", "left")
     (told.select("slice", "sizes", "data", "stretches")
      .mapInArrow(send_passages, sent + ", anchors binary, lengths binary, strings binary")
      .groupBy("part").applyInArrow(judge_passages, reply + ", sorted binary").write.parquet(f"{folder}/passages"))
-    told = told.join(_by_slice(spark.read.parquet(f"{folder}/passages"), "passages"), "slice")
+    told = told.join(_by_slice(spark.read.parquet(f"{folder}/passages"), "passages"), "slice", "left")
     return told.mapInArrow(remove, SCHEMA + ", kept binary" if with_text else SCHEMA)
