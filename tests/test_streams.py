@@ -16,6 +16,7 @@ from paylake.operators.flatten import flatten
 from paylake.schemas import RAW
 from paylake.sources.raw import write_raw
 from paylake.streaming import jobs as streams
+from paylake.streaming.closing import close_days, read_days
 from paylake.streaming.rescoring import read_scores, rescore
 
 SCORES = ("event_id", "batch_date", "customer_id", "event_ts", "amount", "prior_avg_amount", "velocity_count",
@@ -116,3 +117,27 @@ def test_a_profile_cut_off_while_written_is_not_read(spark, deliveries, scratch)
     before.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         f"{scratch}/profile/micro_batch=1")
     assert rows_of_spark(streams.read_customer_profile(spark, f"{scratch}/profile")) == want
+
+
+def test_closed_days_never_change(spark, scratch):
+    """Made-up deliveries: late rows, one without a time, one from the far future, and a micro-batch that runs twice."""
+    days = {
+        1: [event(1, 1, "2026-01-01 10:00:00"), event(2, 1, "2027-01-01 00:00:00"), event(3, 1, None)],
+        3: [event(4, 3, "2026-01-01 11:00:00"), event(5, 3, "2026-01-03 00:00:00", amount="n/a")],
+        4: [event(6, 4, "2026-01-01 12:00:00"), event(7, 4, "2026-01-04 00:00:00")],
+        5: [event(8, 5, "2025-12-31 12:00:00"), event(8, 5, "2025-12-31 12:00:00")],
+    }
+    seen = []
+    for number, (_, rows) in enumerate(days.items()):
+        batch = spark.createDataFrame(rows, RAW)
+        for _ in range(1 + (number == 2)):
+            close_days(batch, scratch, number)
+        seen.append({str(r.event_date): tuple(r)[1:] for r in read_days(spark, scratch).collect()})
+    ten, twenty = 10, 20
+    assert seen[0] == {"2026-01-01": (1, ten, 0, None, False), "2027-01-01": (1, ten, 0, None, False), "None": (0, None, 1, ten, False)}
+    assert seen[1]["2026-01-01"] == (2, twenty, 0, None, False)
+    assert seen[1]["2026-01-03"] == (1, None, 0, None, False)
+    assert seen[2]["2026-01-01"] == seen[3]["2026-01-01"] == (2, twenty, 1, ten, True)
+    assert seen[3]["2025-12-31"] == (0, None, 2, twenty, True)
+    assert seen[3]["2027-01-01"] == (1, ten, 0, None, False)
+    assert sum(v[0] + v[2] for v in seen[3].values()) == sum(map(len, days.values()))
