@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paylake.operators import quality
 from paylake.operators import risk
 from paylake.operators.risk import rule_hits, score_history
-from paylake.plans import approx, batch_profile, customers, device_changes, fraud_outcomes, fraud_rings as rings, gold, loads, models, reports, training_set, versions
+from paylake.plans import approx, batch_profile, churn, customers, device_changes, fraud_outcomes, fraud_rings as rings, gold, loads, models, reports, training_set, versions
 from paylake.plans.bronze import bronze
 from paylake.plans.silver import refine, typed
 from paylake.schemas import RAW, SILVER_COLUMNS
@@ -511,3 +511,8 @@ def customer_spend_segments(spark: SparkSession, tables: str, k: int = 4) -> Dat
     silver = _written(spark, typed_rows(spark, tables), "segment_silver")
     return models.spend_segments(silver, k)
 
+
+def churn_risk_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each customer was to stop transacting in the last 30 days, from what was known before them."""
+    first, last = raw_table(spark, tables).agg(F.min(PARTITION), F.max(PARTITION)).first()
+    return churn.churn_risk(typed_rows(spark, tables), first, last, work_folder(spark, "churn-model"))
