@@ -37,6 +37,24 @@ def _norm(v):
     return v
 
 
+def shuffled_rows(df) -> int:
+    """How many rows Spark shuffles to compute ``df``."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def rows_of_spark(df) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 

@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from compare import shuffled_rows
 
 from paylake.plans.customers import first_seen_devices, monthly_churn
 from paylake.plans.reports import quartiles_by_type
@@ -199,6 +200,14 @@ def test_versions_are_compared_value_by_value(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_compared_versions_move_each_row_once(spark):
+    """Also when all rows differ in every column."""
+    columns = "event_id string, batch_date date, a int, b string, c boolean"
+    old, new = (spark.createDataFrame([(f"e{k}", dt.date(2026, 1, 1), k + more, f"{k + more}", more == 0) for k in range(500)], columns)
+                for more in (0, 1))
+    assert shuffled_rows(compare_versions(old, new)) < 1100
+
+
 def test_churn_counts_months_without_customers(spark):
     # per customer, the months of 2025 with a transaction; nobody has one in March
     active = {"a": [1, 2, 4], "b": [1], "c": [2, 5], "d": [5, 5]}
