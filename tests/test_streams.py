@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from functools import reduce
 
 import pytest
-from compare import rows_of_spark
+from compare import rows_of_spark, shuffled_rows
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake import jobs
@@ -141,3 +144,25 @@ def test_closed_days_never_change(spark, scratch):
     assert seen[3]["2025-12-31"] == (0, None, 2, twenty, True)
     assert seen[3]["2027-01-01"] == (1, ten, 0, None, False)
     assert sum(v[0] + v[2] for v in seen[3].values()) == sum(map(len, days.values()))
+
+
+def test_rows_are_scored_as_they_had_arrived(spark):
+    """Made-up deliveries of many dates at once, with late, repeated and untimed rows, equal a delivery date by date."""
+    rnd = random.Random(3)
+    rows = [event(rnd.randrange(400), day, rnd.choice([None, f"2026-01-{max(1, day - rnd.choice([0, 0, 0, 1, 3])):02d} {rnd.choice([9, 10])}:"
+                                                       f"{rnd.choice([0, 1, 54, 58]):02d}:{rnd.randrange(60):02d}"]),
+                  rnd.choice(["CUST-1", "CUST-2", None]), f"{rnd.randrange(1, 90)}.00", rnd.choice(["pix", "ted"]))
+            for day in range(1, 13) for _ in range(25)]
+    all_rows = typed(flatten(spark.createDataFrame(rows + rows[::9], RAW))).select(*streams.HISTORY_COLUMNS).persist()
+    day = F.col("batch_date")
+    old, new = all_rows.where(day < "2026-01-05"), all_rows.where(day >= "2026-01-05")
+    got = streams.score_as_arrived(old, new).select(*SCORES)
+    want = reduce(DataFrame.union, [score_full_history(all_rows.where(day <= f"2026-01-{d:02d}")).where(day == f"2026-01-{d:02d}").select(*SCORES)
+                                    for d in range(5, 13)])
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_a_backlog_does_not_copy_rows_into_each_date(spark):
+    rows = [event(100 * day + k, day, f"2026-01-{day:02d} 10:00:{k:02d}") for day in range(1, 31) for k in range(40)]
+    new = typed(flatten(spark.createDataFrame(rows, RAW))).select(*streams.HISTORY_COLUMNS)
+    assert shuffled_rows(streams.score_as_arrived(new.where("false"), new)) < 5 * len(rows)
