@@ -79,11 +79,11 @@ def ingest_bronze(spark: SparkSession, raw_root: str, bronze_path: str,
     """
     dates = sorted({as_date(d) for d in dates})
     if quarantine_path is None:
-        return replace_partitions(bronze(read_raw(spark, raw_root, dates)), bronze_path, dates)
+        return replace_partitions(bronze(read_raw(spark, raw_root, dates)), bronze_path, dates, gathered=True)
     lines = read_lines(spark, raw_root, dates)
     seen = Observation(f"broken_{uuid.uuid4().hex[:8]}")
     watched = lines.observe(seen, F.collect_set(F.when(F.col("event").isNull(), F.col(PARTITION))).alias("dates"))
-    filled = replace_partitions(bronze(watched.where("event is not null").select("event.*", PARTITION)), bronze_path, dates)
+    filled = replace_partitions(bronze(watched.where("event is not null").select("event.*", PARTITION)), bronze_path, dates, gathered=True)
     # most dates have no broken line, so only those that do are read again
     broken = {as_date(d) for d in seen.get["dates"]}
     cleared = listed_dates(spark, quarantine_path) & set(dates)

@@ -54,8 +54,8 @@ def read_lines(spark: SparkSession, root: str, dates: Iterable | None = None) ->
         F.col(PARTITION).cast("date").alias(PARTITION))
 
 
-def write_raw(df: DataFrame, root: str, dates: Iterable | None = None) -> None:
-    """Writes events as JSON lines, replacing only the folders of their dates.
+def write_raw(df: DataFrame, root: str, dates: Iterable | None = None, gathered: bool = False) -> None:
+    """Writes events as compressed JSON lines, replacing only the folders of their dates.
 
     NULL fields are written explicitly, so a NULL object stays distinct from an
     object whose fields are all NULL.  Text is written as UTF-8.
@@ -66,4 +66,5 @@ def write_raw(df: DataFrame, root: str, dates: Iterable | None = None) -> None:
         dates=dates,
         fmt="json",
         options={"ignoreNullFields": "false", "encoding": "UTF-8"},
+        gathered=gathered,
     )

@@ -315,6 +315,15 @@ def test_few_files_for_each_date(spark, scratch):
     assert len(files) == rows.select("batch_date").distinct().count()
 
 
+def test_bronze_is_written_where_its_folders_are_read(spark, tables_small, scratch):
+    write_raw(jobs.raw_table(spark, tables_small).select(*RAW.fieldNames()), f"{scratch}/raw")
+    assert all(f.endswith(".gz") for f in spark.read.text(f"{scratch}/raw").inputFiles())
+    loads.ingest_bronze(spark, f"{scratch}/raw", f"{scratch}/bronze", loads.raw_dates(spark, f"{scratch}/raw"))
+    written = spark.read.parquet(f"{scratch}/bronze")
+    assert all(f.endswith(".zstd.parquet") for f in written.inputFiles())
+    assert len(written.inputFiles()) == len(loads.raw_dates(spark, f"{scratch}/raw"))
+
+
 def test_broken_lines_are_set_aside(spark, scratch):
     raw_root, paths = os.path.join(scratch, "raw"), loads.lake_paths(os.path.join(scratch, "lake"))
     write_raw(raw_rows(spark), raw_root)
