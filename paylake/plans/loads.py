@@ -38,6 +38,7 @@ from paylake.plans.gold import (
 )
 from paylake.plans.silver import refine, typed
 from paylake.schemas import SILVER_COLUMNS
+from paylake.session import work_folder
 from paylake.sources.raw import read_lines, read_raw
 from paylake.sources.tables import (
     PARTITION,
@@ -307,13 +308,21 @@ def refine_first_copies(bronze_rows: DataFrame, rules: RiskRules = DEFAULT_RULES
         rules,
     )
     cols = [c for c in SILVER_COLUMNS if c not in ("event_id", PARTITION)]
-    first = scored.groupBy("event_id", PARTITION).agg(
+    # dealt by event alone, so that a merge by event need not move the rows again
+    first = scored.repartition("event_id").groupBy("event_id", PARTITION).agg(
         F.min_by(F.struct(*cols), F.col("order_position")).alias("_row")
     )
     return first.select("event_id", PARTITION, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(
         *SILVER_COLUMNS)
 
 
+def _aside(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in a new folder, so that they are computed once."""
+    path = work_folder(rows.sparkSession, "merge-aside")
+    materialize(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def merge_by_event(spark: SparkSession, table_path: str, silver_rows: DataFrame) -> None:
     """Upserts silver rows into a table keyed by ``event_id``.
 
@@ -325,7 +334,7 @@ def merge_by_event(spark: SparkSession, table_path: str, silver_rows: DataFrame)
     version.  A merge writes the partitions of its own batch dates and
     rewrites only the older partitions holding an event it replaces; finding
     them reads just the key and date columns.  Rewritten partitions are
-    checkpointed before they replace the files they were read from.
+    stored aside before they replace the files they were read from.
     """
     incoming = silver_rows.groupBy("event_id").agg(
         F.max_by(F.struct(*SILVER_COLUMNS), F.col(PARTITION)).alias("_row")
@@ -338,6 +347,7 @@ def merge_by_event(spark: SparkSession, table_path: str, silver_rows: DataFrame)
             raise
         replace_partitions(incoming.select(*SILVER_COLUMNS), table_path)
         return
+    incoming = _aside(incoming)
     matched = incoming.select("event_id", PARTITION).join(keys, "event_id")
     # Incoming rows older than the stored version are dropped.
     stale = matched.where(F.col(PARTITION) < F.col("_stored_date")).select("event_id")
@@ -351,5 +361,5 @@ def merge_by_event(spark: SparkSession, table_path: str, silver_rows: DataFrame)
         return
     old = spark.read.parquet(table_path).where(F.col(PARTITION).isin(touched))
     kept = old.join(winners.select("event_id"), "event_id", "left_anti").select(*SILVER_COLUMNS)
-    rewritten = kept.unionByName(winners.select(*SILVER_COLUMNS)).checkpoint(eager=True)
-    replace_partitions(rewritten, table_path, touched)
+    rewritten = kept.unionByName(winners.select(*SILVER_COLUMNS))
+    replace_partitions(_aside(rewritten), table_path, touched)
