@@ -83,6 +83,21 @@ def test_late_and_untimed_rows_redo_only_what_follows(spark, scratch):
     assert {str(r.day) for r in written.collect()} == {"2026-01-08", "None"}
 
 
+def test_a_delivery_is_read_only_once(spark, scratch):
+    """A single compressed file is read by one task, so every further reading would cost as much again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(event_id):
+        seen.add(1)
+        return event_id
+
+    days = [[event(10 * day + k, day, f"2026-01-0{day - k % 2} 10:00:00") for k in range(8)] for day in (5, 6)]
+    for number, rows in enumerate(days):
+        rescore(spark.createDataFrame(rows, RAW).withColumn("event_id", counted("event_id")), scratch, number)
+    assert seen.value == sum(map(len, days))
+
+
 def test_only_first_deliveries_are_passed_on(spark, scratch):
     raw, out, progress = (f"{scratch}/{x}" for x in ("raw", "out", "progress"))
     waves = [[event(1, 5, "2026-01-05 10:00:00"), event(1, 5, "2026-01-05 10:00:00"), event(2, 6, "2026-01-05 10:00:00"),
