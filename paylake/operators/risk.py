@@ -14,7 +14,7 @@ window partitioned by the scope alone would put that customer in one task.
 Instead every scope is cut into fixed time buckets:
 
 * the running sum and count of amounts are taken inside a bucket, and the
-  totals of all earlier buckets are added from a small per-bucket prefix table;
+  totals of all earlier buckets come first, from a small per-bucket prefix table;
 * the trailing pix count needs the last ``window_seconds`` of the previous
   bucket, so pix rows that close to a bucket's end are copied into the next
   bucket as context rows that count for that window only.
@@ -50,6 +50,9 @@ AVG_TYPE = "decimal(19,6)"
 # Rows without a time have bucket numbers that no real timestamp reaches.
 _NO_TIME_BUCKET = -(2**62)
 
+# Earlier than any second that a real timestamp reaches.
+_BEFORE_ALL = -(2**62)
+
 
 @dataclass(frozen=True)
 class RiskRules:
@@ -119,6 +122,7 @@ def score_history(
     bucket_seconds: int = 3600,
     with_position: bool = False,
     with_totals: bool = False,
+    together: str | None = None,
 ) -> DataFrame:
     """Adds ``prior_avg_amount`` and ``velocity_count`` to every row.
 
@@ -139,6 +143,9 @@ def score_history(
     With ``with_totals``, ``prior_sum`` and ``prior_count`` are the sum and number of
     amounts that the mean is taken of, so that a caller can add what came before ``df``.
 
+    With ``together``, one of the ``scope`` columns, rows that agree in it come out in a
+    few tasks only, so they can be written as a few files without being moved again.
+
     One row out per row in; the input columns are unchanged.
     """
     clash = [c for c in df.columns if c.startswith("_risk_")]
@@ -173,32 +180,12 @@ def score_history(
         staged.withColumn("_risk_copy", F.explode(copies))
         .withColumn("_risk_own", F.col("_risk_copy") == 0)
         .withColumn("_risk_bucket", F.col("_risk_bucket") + F.col("_risk_copy"))
+        # a copy counts only; its values would be shuffled for nothing
+        .withColumns({c: F.when(F.col("_risk_own"), F.col(c)) for c in inputs})
+        .drop("_risk_copy")
     )
 
     part = keys + ["_risk_bucket"]
-    ordered = Window.partitionBy(*part).orderBy(
-        F.col("_risk_sec").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]
-    )
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    # A sliding frame would hold its ten minutes of rows on the heap, however many they are.
-    # The count up to now less the count up to the frame's start needs no such buffer.
-    by_time = Window.partitionBy(*part).orderBy("_risk_sec")
-    pix_so_far = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
-    pix_outdated = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1))
-    own_amount = F.when(F.col("_risk_own"), F.col(amount))
-    # Both running measures share one window node; the trailing count orders
-    # by a prefix of the same keys, so it reuses that sort.
-    windowed = (
-        spread.select(
-            "*",
-            F.sum(own_amount).over(before).alias("_risk_in_sum"),
-            F.count(own_amount).over(before).alias("_risk_in_cnt"),
-            F.count(F.when(F.col("_risk_own"), F.lit(1))).over(before).alias("_risk_in_rows"),
-        )
-        .withColumn("velocity_count", (pix_so_far - F.coalesce(pix_outdated, F.lit(0))).cast("long"))
-        .where(F.col("_risk_own"))
-    )
-
     # Totals of every earlier bucket of the scope: a table with one row per
     # scope and bucket, far smaller than the input.
     totals = staged.groupBy(*part).agg(
@@ -211,25 +198,59 @@ def score_history(
     )
     offsets = totals.select(
         *part,
-        F.coalesce(F.sum("_risk_b_sum").over(earlier), F.lit(0)).alias("_risk_off_sum"),
-        F.coalesce(F.sum("_risk_b_cnt").over(earlier), F.lit(0)).alias("_risk_off_cnt"),
-        F.coalesce(F.sum("_risk_b_rows").over(earlier), F.lit(0)).alias("_risk_off_rows"),
+        F.sum("_risk_b_sum").over(earlier).alias("_risk_off_sum"),
+        F.sum("_risk_b_cnt").over(earlier).alias("_risk_off_cnt"),
+        F.sum("_risk_b_rows").over(earlier).alias("_risk_off_rows"),
         F.sum("_risk_b_no_time").over(Window.partitionBy(*keys)).alias("_risk_no_time_pix"),
-    )
+    ).where("_risk_off_rows is not null or _risk_no_time_pix is not null")
+
+    # The totals join their bucket as its first row, so that the running sums start from
+    # them and the wide rows are shuffled once.
+    everything = spread.withColumn("_risk_at", F.coalesce("_risk_sec", F.lit(0))).unionByName(
+        offsets.withColumns({"_risk_at": F.lit(_BEFORE_ALL), "_risk_own": F.lit(False)}), allowMissingColumns=True)
+    if together is not None:
+        pieces = max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
+        everything = everything.withColumn("_risk_piece", F.pmod(F.xxhash64(*part), F.lit(pieces)))
+        at = scope.index(together)
+        group = [f"_risk_scope{at}", f"_risk_scope{at}_null", "_risk_piece"]
+        everything = everything.repartition(*group)
+        part = part + ["_risk_piece"]
+
+    ordered = Window.partitionBy(*part).orderBy("_risk_at", *[F.col(c).asc_nulls_first() for c in order])
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    # A sliding frame would hold its ten minutes of rows on the heap, however many they are.
+    # The count up to now less the count up to the frame's start needs no such buffer.
+    by_time = Window.partitionBy(*part).orderBy("_risk_at")
+    pix_so_far = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+    pix_outdated = F.sum("_risk_pix").over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1))
+
+    def so_far(own: Column, offset: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_risk_own"), own).otherwise(F.col(offset))).over(before), F.lit(0))
 
-    joined = windowed.join(offsets, on=part, how="inner")
-    total_sum = (F.col("_risk_off_sum") + F.coalesce(F.col("_risk_in_sum"), F.lit(0))).cast(
-        DecimalType(25, 2)
+    # Both running measures share one window node; the trailing count orders
+    # by a prefix of the same keys, so it reuses that sort.
+    windowed = (
+        everything.select(
+            "*",
+            so_far(F.col(amount), "_risk_off_sum").alias("_risk_sum"),
+            so_far(F.col(amount).isNotNull().cast("long"), "_risk_off_cnt").alias("_risk_cnt"),
+            so_far(F.lit(1).cast("long"), "_risk_off_rows").alias("_risk_rows"),
+            F.max("_risk_no_time_pix").over(before).alias("_risk_no_time"),
+        )
+        .withColumn("velocity_count", (pix_so_far - F.coalesce(pix_outdated, F.lit(0))).cast("long"))
+        .where(F.col("_risk_own"))
     )
-    total_cnt = F.col("_risk_off_cnt") + F.col("_risk_in_cnt")
+
+    total_sum = F.col("_risk_sum").cast(DecimalType(25, 2))
+    total_cnt = F.col("_risk_cnt")
     prior = mean_amount(total_sum, total_cnt)
     extra = [total_sum.alias("prior_sum"), total_cnt.alias("prior_count")] if with_totals else []
     if with_position:
-        extra.append((F.col("_risk_off_rows") + F.col("_risk_in_rows")).cast("long").alias("order_position"))
-    return joined.select(
+        extra.append(F.col("_risk_rows").alias("order_position"))
+    return windowed.select(
         *[F.col(c) for c in inputs],
         prior.alias("prior_avg_amount"),
-        F.when(F.col("_risk_sec").isNull(), F.col("_risk_no_time_pix")).otherwise(F.col("velocity_count")).cast("long").alias(
+        F.when(sec.isNull(), F.col("_risk_no_time")).otherwise(F.col("velocity_count")).cast("long").alias(
             "velocity_count"),
         *extra,
     )

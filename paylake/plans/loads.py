@@ -118,23 +118,23 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str,
     """
     dates = sorted({as_date(d) for d in dates})
     rows = read_batches(spark, bronze_path, dates)
-    return replace_partitions(refine(rows, rules), silver_path, dates)
+    return replace_partitions(refine(rows, rules), silver_path, dates, gathered=True)
 
 
 def replace_silver(silver_rows: DataFrame, silver_path: str,
-                   dates: Iterable) -> list[dt.date]:
+                   dates: Iterable, gathered: bool = False) -> list[dt.date]:
     """Writes already refined rows for exactly the named dates.
 
     Rows outside the named dates fail the write; a named date without rows
     is emptied; other dates are kept.
     """
-    return replace_partitions(silver_rows, silver_path, dates)
+    return replace_partitions(silver_rows, silver_path, dates, gathered=gathered)
 
 
-def append_silver(silver_rows: DataFrame, silver_path: str) -> None:
+def append_silver(silver_rows: DataFrame, silver_path: str, gathered: bool = False) -> None:
     """Appends refined rows by date, removing nothing: running a date twice
     stores its rows twice."""
-    append_batches(silver_rows, silver_path)
+    append_batches(silver_rows, silver_path, gathered=gathered)
 
 
 def completed_dates(spark: SparkSession, progress_path: str) -> set[dt.date]:
@@ -265,7 +265,7 @@ def run_pipeline(
     for group in chunks([d for d in dates if d not in done], dates_per_job):
         filled = ingest_bronze(spark, raw_root, paths["bronze"], group, paths["quarantine"] if quarantine else None)
         rows = read_batches(spark, paths["bronze"], filled) if filled else bronze(read_raw(spark, raw_root)).where("false")
-        replace_partitions(refine(rows, rules), paths["silver"], group)
+        replace_partitions(refine(rows, rules), paths["silver"], group, gathered=True)
         if run_id:
             mark_complete(spark, progress, group)
     built = build_gold(spark, paths["silver"], paths["gold"])
@@ -292,7 +292,7 @@ def backfill(
         rows = rows.where(F.col(PARTITION) >= F.lit(as_date(first)))
     if last is not None:
         rows = rows.where(F.col(PARTITION) <= F.lit(as_date(last)))
-    return replace_partitions(refine(rows, rules), silver_path)
+    return replace_partitions(refine(rows, rules), silver_path, gathered=True)
 
 
 def refine_first_copies(bronze_rows: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

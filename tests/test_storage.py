@@ -14,7 +14,7 @@ from paylake import jobs
 from paylake.plans import loads
 from paylake.plans.bronze import bronze
 from paylake.plans.silver import refine
-from paylake.schemas import CUSTOMER_MASTER, RAW
+from paylake.schemas import BRONZE_COLUMNS, CUSTOMER_MASTER, RAW
 from paylake.sources import csv as csv_io
 from paylake.sources.raw import read_raw, write_raw
 from paylake.sources.tables import append_batches, read_evolved, replace_partitions
@@ -315,6 +315,20 @@ def test_few_files_for_each_date(spark, scratch):
     assert len(files) == rows.select("batch_date").distinct().count()
 
 
+def test_refined_rows_need_no_second_shuffle_to_be_few_files(spark, scratch):
+    text = {c: F.lit(None).cast("string") for c in BRONZE_COLUMNS}
+    rows = spark.range(900).select(*[c.alias(name) for name, c in (text | {
+        "event_id": F.col("id").cast("string"), "customer_id": (F.col("id") % 97).cast("string"), "fee_charged": F.lit(1.0),
+        "timestamp_brt": F.lit("2026-01-01 10:00:00"), "batch_date": F.date_add(F.lit("2026-01-01"), (F.col("id") % 3).cast("int"))}).items()])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one task anyway
+    try:
+        replace_partitions(refine(rows), scratch, gathered=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [d for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
+    assert max(files.count(d) for d in files) <= 4
+
+
 def test_bronze_is_written_where_its_folders_are_read(spark, tables_small, scratch):
     write_raw(jobs.raw_table(spark, tables_small).select(*RAW.fieldNames()), f"{scratch}/raw")
     assert all(f.endswith(".gz") for f in spark.read.text(f"{scratch}/raw").inputFiles())
