@@ -98,6 +98,12 @@ def test_a_delivery_is_read_only_once(spark, scratch):
     assert seen.value == sum(map(len, days))
 
 
+def test_streamed_bronze_is_compressed_like_other_tables(spark, scratch):
+    write_raw(spark.createDataFrame([event(1, 5, "2026-01-05 10:00:00")], RAW), f"{scratch}/raw")
+    streams.stream_bronze(spark, f"{scratch}/raw", f"{scratch}/bronze", f"{scratch}/progress")
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{scratch}/bronze").inputFiles())
+
+
 def test_only_first_deliveries_are_passed_on(spark, scratch):
     raw, out, progress = (f"{scratch}/{x}" for x in ("raw", "out", "progress"))
     waves = [[event(1, 5, "2026-01-05 10:00:00"), event(1, 5, "2026-01-05 10:00:00"), event(2, 6, "2026-01-05 10:00:00"),
