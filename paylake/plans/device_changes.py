@@ -33,7 +33,10 @@ def device_changes(silver: DataFrame, days: int = 30) -> DataFrame:
         F.count("*").alias("n"))
     # a customer who never changed has no usual system to leave
     systems = points.groupBy("customer_id").agg(F.collect_set("os").alias("systems")).where(F.size("systems") > 1)
-    points = points.join(systems, "customer_id").withColumn("hour", F.floor(F.col("sec") / _HOUR))
+    points = points.withColumn("hour", F.floor(F.col("sec") / _HOUR))
+    # told to each of the customer's hours first, so that all the moments of a customer never meet in one task
+    hours = points.select("customer_id", "hour").distinct().join(systems, "customer_id")
+    points = points.join(hours, ["customer_id", "hour"])
 
     # every moment with every system of the customer, also those not used then
     moments = points.groupBy("customer_id", "hour", "sec").agg(

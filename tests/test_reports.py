@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ import pytest
 from compare import shuffled_rows
 
 from paylake.plans.customers import first_seen_devices, monthly_churn
+from paylake.plans.device_changes import device_changes
 from paylake.plans.reports import quartiles_by_type
 from paylake.plans.versions import compare_versions
 
@@ -216,3 +218,22 @@ def test_churn_counts_months_without_customers(spark):
     assert sorted(map(tuple, got)) == [
         ("2025-01", 2, 2, 0, 0, 0, None), ("2025-02", 2, 1, 1, 0, 1, 0.5), ("2025-03", 0, 0, 0, 0, 2, 1.0),
         ("2025-04", 1, 0, 0, 1, 0, None), ("2025-05", 2, 1, 0, 1, 1, 1.0)]
+
+
+def test_device_changes_deal_a_customer_out_by_hour(spark):
+    """One customer with very many transactions must not fill one task."""
+    start = dt.datetime(2026, 1, 1)
+    uses = [(n, "iOS" if n % 7 == 3 else "Android") for n in range(60)]
+    rows = [(f"e{n}", dt.date(2026, 1, 1), "C1", start + dt.timedelta(minutes=20 * n), os) for n, os in uses]
+    silver = spark.createDataFrame(
+        rows, "event_id string, batch_date date, customer_id string, event_ts timestamp_ntz, device_os string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = device_changes(silver)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.event_id, r.usual_os) for r in changes.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == sorted((f"e{n}", "Android") for n, os in uses if os == "iOS")
+    assert re.search(r"SortMergeJoin \[customer_id#\d+, hour#\d+L\], ", plan)
