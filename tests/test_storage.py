@@ -17,7 +17,7 @@ from paylake.plans.silver import refine
 from paylake.schemas import BRONZE_COLUMNS, CUSTOMER_MASTER, RAW
 from paylake.sources import csv as csv_io
 from paylake.sources.raw import read_raw, write_raw
-from paylake.sources.tables import append_batches, read_evolved, replace_partitions
+from paylake.sources.tables import OPEN_FILES, append_batches, read_evolved, replace_partitions, unsorted_writes
 
 D1, D2, D3 = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
 
@@ -374,3 +374,23 @@ def test_a_folder_without_files_clears_its_date(spark, scratch):
     write_raw(raw_rows(spark).where(F.col("batch_date") == F.lit(D1)), os.path.join(scratch, "later"))
     gold = loads.run_pipeline(spark, os.path.join(scratch, "later"), lake, [D2])
     assert spark.read.parquet(gold["fact_transactions"]).count() == 3
+
+
+def test_dates_are_written_without_sorting(spark, scratch):
+    name = "unsorted_dates"
+    spark.sql(f"CREATE TABLE {name} (id bigint, batch_date date) USING parquet PARTITIONED BY (batch_date) LOCATION '{scratch}/t'")
+    try:
+        explain = f"EXPLAIN INSERT INTO {name} SELECT id, date_add(DATE'2026-01-01', cast(id AS int)) FROM range(9)"
+        assert "Sort [" in spark.sql(explain).first()[0]
+        with unsorted_writes(spark):
+            assert "Sort [" not in spark.sql(explain).first()[0]
+        assert "Sort [" in spark.sql(explain).first()[0]
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_task_may_hold_more_dates_than_open_files(spark, scratch):
+    dates = OPEN_FILES + 9
+    rows = spark.range(0, 5 * dates, 1, 1).withColumn("batch_date", F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % dates).cast("int")))
+    assert len(replace_partitions(rows, scratch, gathered=True)) == dates
+    assert rows_of_spark(spark.read.parquet(scratch).select("id", "batch_date")) == rows_of_spark(rows)
