@@ -32,16 +32,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DecimalType, StringType
 
 from paylake.functions import epoch_seconds, type_indicator
 
@@ -53,6 +44,9 @@ _NO_TIME_BUCKET = -(2**62)
 # Earlier than any second that a real timestamp reaches.
 _BEFORE_ALL = -(2**62)
 
+# A row of the input, its context copy in the next bucket, and the totals of a bucket's earlier ones.
+_OWN, _COPY, _TOTALS = 0, 1, -1
+
 
 @dataclass(frozen=True)
 class RiskRules:
@@ -68,36 +62,6 @@ class RiskRules:
 DEFAULT_RULES = RiskRules()
 
 
-def _fill_value(dtype: DataType):
-    if isinstance(dtype, StringType):
-        return F.lit("")
-    if isinstance(dtype, DateType):
-        return F.lit("1970-01-01").cast("date")
-    if isinstance(dtype, TimestampNTZType):
-        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    if isinstance(dtype, (IntegerType, LongType)):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, BooleanType):
-        return F.lit(False)
-    return F.lit(0).cast(dtype)
-
-
-def _scope_keys(df: DataFrame, scope: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Non-null key columns equivalent to a NULL-safe match on ``scope``.
-
-    Plain equality on them keeps a NULL scope value as a group of its own and
-    lets windows and joins share one hash partitioning.
-    """
-    cols, names = [], []
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    for i, name in enumerate(scope):
-        c = F.col(name)
-        cols.append(F.coalesce(c, _fill_value(types[name])).alias(f"_risk_scope{i}"))
-        cols.append(c.isNull().alias(f"_risk_scope{i}_null"))
-        names += [f"_risk_scope{i}", f"_risk_scope{i}_null"]
-    return cols, names
-
-
 def mean_amount(total: Column, count: Column) -> Column:
     """The mean of ``count`` amounts, rounded half up to six places; NULL when there are none."""
     return F.when(count > 0, (total.cast(DecimalType(25, 2)) / count.cast(DecimalType(20, 0))).cast(AVG_TYPE))
@@ -154,46 +118,32 @@ def score_history(
     if bucket_seconds < rules.window_seconds:
         raise ValueError("bucket_seconds must be at least the velocity window")
     span = rules.window_seconds
-    key_cols, keys = _scope_keys(df, scope)
     inputs = df.columns
 
     sec = epoch_seconds(ts)
-    staged = df.select(
-        *[F.col(c) for c in inputs],
-        *key_cols,
-        sec.alias("_risk_sec"),
-        type_indicator(type_col, rules.pix_type).alias("_risk_pix"),
-    ).withColumn(
-        "_risk_bucket",
-        F.coalesce(F.floor(F.col("_risk_sec") / bucket_seconds), _no_time_bucket(df, order)),
-    )
+    pix = type_indicator(type_col, rules.pix_type)
+    staged = df.withColumn("_risk_bucket", F.coalesce(F.floor(sec / bucket_seconds), _no_time_bucket(df, order)))
 
     # A pix row in the last `span` seconds of its bucket is also needed by the
     # trailing count of the next bucket: emit it there as a context copy.
-    near_end = (
-        (F.col("_risk_pix") == 1)
-        & F.col("_risk_sec").isNotNull()
-        & (F.col("_risk_sec") - F.col("_risk_bucket") * bucket_seconds >= bucket_seconds - span)
-    )
-    copies = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    near_end = (pix == 1) & sec.isNotNull() & (sec - F.col("_risk_bucket") * bucket_seconds >= bucket_seconds - span)
+    copies = F.when(near_end, F.array(F.lit(_OWN), F.lit(_COPY))).otherwise(F.array(F.lit(_OWN)))
     spread = (
-        staged.withColumn("_risk_copy", F.explode(copies))
-        .withColumn("_risk_own", F.col("_risk_copy") == 0)
-        .withColumn("_risk_bucket", F.col("_risk_bucket") + F.col("_risk_copy"))
-        # a copy counts only; its values would be shuffled for nothing
-        .withColumns({c: F.when(F.col("_risk_own"), F.col(c)) for c in inputs})
-        .drop("_risk_copy")
+        staged.withColumn("_risk_kind", F.explode(copies))
+        .withColumn("_risk_bucket", F.col("_risk_bucket") + F.col("_risk_kind"))
+        # a copy counts only; its other values would be shuffled for nothing
+        .withColumns({c: F.when(F.col("_risk_kind") == _OWN, F.col(c)) for c in inputs if c not in (*scope, ts, type_col)})
     )
 
-    part = keys + ["_risk_bucket"]
+    part = [*scope, "_risk_bucket"]
     # Totals of every earlier bucket of the scope: a table with one row per
     # scope and bucket, far smaller than the input.
     totals = staged.groupBy(*part).agg(
         F.sum(amount).alias("_risk_b_sum"), F.count(amount).alias("_risk_b_cnt"),
         F.count(F.lit(1)).alias("_risk_b_rows"),
-        F.sum(F.when(F.col("_risk_sec").isNull(), F.col("_risk_pix"))).alias("_risk_b_no_time"),
+        F.sum(F.when(sec.isNull(), pix)).alias("_risk_b_no_time"),
     )
-    earlier = Window.partitionBy(*keys).orderBy("_risk_bucket").rowsBetween(
+    earlier = Window.partitionBy(*scope).orderBy("_risk_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
@@ -201,20 +151,24 @@ def score_history(
         F.sum("_risk_b_sum").over(earlier).alias("_risk_off_sum"),
         F.sum("_risk_b_cnt").over(earlier).alias("_risk_off_cnt"),
         F.sum("_risk_b_rows").over(earlier).alias("_risk_off_rows"),
-        F.sum("_risk_b_no_time").over(Window.partitionBy(*keys)).alias("_risk_no_time_pix"),
+        F.sum("_risk_b_no_time").over(Window.partitionBy(*scope)).alias("_risk_no_time_pix"),
     ).where("_risk_off_rows is not null or _risk_no_time_pix is not null")
 
     # The totals join their bucket as its first row, so that the running sums start from
     # them and the wide rows are shuffled once.
-    everything = spread.withColumn("_risk_at", F.coalesce("_risk_sec", F.lit(0))).unionByName(
-        offsets.withColumns({"_risk_at": F.lit(_BEFORE_ALL), "_risk_own": F.lit(False)}), allowMissingColumns=True)
+    everything = spread.unionByName(offsets.withColumn("_risk_kind", F.lit(_TOTALS)), allowMissingColumns=True)
+    group = part
     if together is not None:
         pieces = max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
-        everything = everything.withColumn("_risk_piece", F.pmod(F.xxhash64(*part), F.lit(pieces)))
-        at = scope.index(together)
-        group = [f"_risk_scope{at}", f"_risk_scope{at}_null", "_risk_piece"]
-        everything = everything.repartition(*group)
+        everything = everything.withColumn("_risk_piece", F.pmod(F.xxhash64(*part), F.lit(pieces)).cast("int"))
+        group = [together, "_risk_piece"]
         part = part + ["_risk_piece"]
+    # What follows from a row's own values is worked out after the shuffle, not sent along.
+    everything = everything.repartition(*group).withColumns({
+        "_risk_own": F.col("_risk_kind") == _OWN,
+        "_risk_at": F.when(F.col("_risk_kind") == _TOTALS, F.lit(_BEFORE_ALL)).otherwise(F.coalesce(sec, F.lit(0))),
+        "_risk_pix": pix,
+    })
 
     ordered = Window.partitionBy(*part).orderBy("_risk_at", *[F.col(c).asc_nulls_first() for c in order])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -161,3 +161,10 @@ def test_rows_without_a_time_are_ordered_by_id(spark):
     got = score_history(df)
     want = direct_scores(df, ["customer_id", "batch_date"], ["event_id"]).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(want), diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_only_given_values_are_shuffled(spark, capsys):
+    score_history(case_rows(spark)).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    sent = plan.split("RepartitionByExpression", 1)[1]
+    assert "_risk_bucket" in sent and "_risk_at" not in sent and "_risk_pix" not in sent
