@@ -117,6 +117,7 @@ def test_only_first_deliveries_are_passed_on(spark, scratch):
         so_far += wave
         want = first_delivery(flatten(spark.createDataFrame(so_far, RAW)))
         assert rows_of_spark(streams.read_first_deliveries(spark, out).select(*want.columns)) == rows_of_spark(want)
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(out).inputFiles())
 
 
 def test_every_timed_row_is_in_a_window_or_aside(spark, scratch):
